@@ -42,6 +42,7 @@ from stockcost.operators.asof import asof
 KEY = ["unit_id", "item_id"]
 CHUNK = ["unit_id", "item_id", "business_date", "_pfx"]
 RUN = "decimal(38,2)"
+VALUE = "decimal(38,4)"
 TAKEN = "decimal(22,2)"
 
 
@@ -51,8 +52,9 @@ class LotIndex:
 
     ``ranked``: every lot with ``_chunk_no``, ``_r`` (rank, oldest first) and
     ``_s`` (running quantity, oldest first) within its unit and item.
-    ``chunks``: one row per chunk with ``_chunk_no``, ``_r_end``, ``_s_end``
-    (values at its last lot), ``_pm_end`` (running maximum of ``_s``),
+    ``chunks``: one row per chunk with ``_chunk_no``, ``_r_end``, ``_s_end``,
+    ``_v_end`` (rank, running quantity and running value at its last lot),
+    ``_pm_end`` (running maximum of ``_s``),
     ``_last_line``, ``_last_cost`` (its newest lot) and ``business_date``.
     """
 
@@ -73,7 +75,11 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
 
     lots = lots.withColumn("_pfx", F.substring("line_id", 1, split_chars))
 
-    totals = lots.groupBy(*CHUNK).agg(F.sum("quantity").alias("_cq"), F.count(F.lit(1)).alias("_cn"))
+    totals = lots.groupBy(*CHUNK).agg(
+        F.sum("quantity").alias("_cq"),
+        F.sum(F.col("quantity") * F.col("cost")).alias("_cv"),
+        F.count(F.lit(1)).alias("_cn"),
+    )
     by_key = Window.partitionBy(*KEY).orderBy(F.col("business_date"), pfx_order)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -81,6 +87,7 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
         F.row_number().over(by_key).alias("_chunk_no"),
         F.coalesce(F.sum("_cq").over(before), F.lit(0)).cast(RUN).alias("_s0"),
         F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_r0"),
+        (F.coalesce(F.sum("_cv").over(before), F.lit(0)) + F.col("_cv")).cast(VALUE).alias("_v_end"),
     )
 
     in_chunk = Window.partitionBy(*CHUNK).orderBy(line_order)
@@ -93,7 +100,7 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
     )
 
     # Grouping by the chunk key reuses the ranked lots' partitioning.
-    chunk_rows = ranked.groupBy(*CHUNK, "_chunk_no").agg(
+    chunk_rows = ranked.groupBy(*CHUNK, "_chunk_no", "_v_end").agg(
         F.max("_s").alias("_smax"),
         F.max("_r").alias("_r_end"),
         F.max_by("_s", "_r").alias("_s_end"),
@@ -108,8 +115,9 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
 def lot_positions(index: LotIndex, requests: DataFrame, date_col: str = "count_date") -> DataFrame:
     """For each request, where its count date falls in the lot order.
 
-    Adds ``_n_no`` (last chunk before the date), ``_total`` (quantity of all
-    lots before it, 0 if none), ``_n`` (their number), and the newest lot
+    Adds ``_n_no`` (last chunk before the date), ``_total`` and ``_value``
+    (quantity and value of all lots before it, 0 if none), ``_n`` (their
+    number), and the newest lot
     before it: ``_last_date``, ``_last_cost``.
     """
     pos = asof(
@@ -121,6 +129,7 @@ def lot_positions(index: LotIndex, requests: DataFrame, date_col: str = "count_d
         [
             F.col("_chunk_no").alias("_n_no"),
             F.col("_s_end").alias("_total"),
+            F.col("_v_end").alias("_value"),
             F.col("_r_end").alias("_n"),
             F.col("business_date").alias("_last_date"),
             F.col("_last_cost"),
@@ -129,8 +138,10 @@ def lot_positions(index: LotIndex, requests: DataFrame, date_col: str = "count_d
         strict=True,
         tie="_chunk_no",
     )
-    return pos.withColumn("_total", F.coalesce("_total", F.lit(0).cast(RUN)).cast(RUN)).withColumn(
-        "_n", F.coalesce("_n", F.lit(0))
+    return (
+        pos.withColumn("_total", F.coalesce("_total", F.lit(0)).cast(RUN))
+        .withColumn("_value", F.coalesce("_value", F.lit(0)).cast(VALUE))
+        .withColumn("_n", F.coalesce("_n", F.lit(0)))
     )
 
 
