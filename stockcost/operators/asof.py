@@ -60,13 +60,15 @@ def asof(
     left = _tagged(requests, keys, req_on, req_tag, F.struct(*req_cols) if req_cols else F.lit(None), null_pay, null_tie)
     right = _tagged(table, keys, tab_on, tab_tag, null_req, F.struct(*value_cols), tie_col)
 
-    order = [F.col("_on"), F.col("_tag"), F.col("_tie")]
+    # A forward lookup is the backward lookup over the reversed order.  Both
+    # use a running frame, which Spark evaluates incrementally; a frame that
+    # reaches to the end of the partition is re-aggregated for every row.
     if direction == "backward":
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        found = F.last("_pay", ignorenulls=True).over(w)
+        order = [F.col("_on").asc_nulls_first(), F.col("_tag").asc(), F.col("_tie").asc()]
     else:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        found = F.first("_pay", ignorenulls=True).over(w)
+        order = [F.col("_on").desc_nulls_first(), F.col("_tag").desc(), F.col("_tie").desc()]
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.last("_pay", ignorenulls=True).over(w)
 
     out = left.unionByName(right).withColumn("_found", found).where(F.col("_tag") == F.lit(req_tag))
     req_select = [F.col(f"_req.{c}").alias(c) for c in req_cols]

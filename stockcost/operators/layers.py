@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcost.operators.asof import asof
+from stockcost.session import materialize
 
 KEY = ["unit_id", "item_id"]
 CHUNK = ["unit_id", "item_id", "business_date", "_pfx"]
@@ -63,9 +64,13 @@ class LotIndex:
     same_day: str
 
 
-def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) -> LotIndex:
+def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, keep: bool = True) -> LotIndex:
     """Rank lots for FIFO.  ``same_day`` orders lots of one business day in the
-    newest-first walk: ``"desc"`` (line id descending, the default) or ``"asc"``."""
+    newest-first walk: ``"desc"`` (line id descending, the default) or ``"asc"``.
+
+    The ranked lots and chunk table feed several lookups and joins; with
+    ``keep`` they are computed once (see ``stockcost.session.materialize``)
+    instead of once per consumer."""
     if same_day not in ("desc", "asc"):
         raise ValueError("same_day must be 'desc' or 'asc'")
     # Oldest-first order is the reverse of the newest-first walk.
@@ -99,6 +104,9 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
         .drop("_s0", "_r0")
     )
 
+    if keep:
+        ranked = materialize(ranked)
+
     # Grouping by the chunk key reuses the ranked lots' partitioning.
     chunk_rows = ranked.groupBy(*CHUNK, "_chunk_no", "_v_end").agg(
         F.max("_s").alias("_smax"),
@@ -109,6 +117,8 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2) ->
     )
     upto = Window.partitionBy(*KEY).orderBy("_chunk_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunks = chunk_rows.withColumn("_pm_end", F.max("_smax").over(upto)).drop("_smax")
+    if keep:
+        chunks = materialize(chunks)
     return LotIndex(ranked, chunks, same_day)
 
 
