@@ -1,9 +1,10 @@
 """Clean raw purchase exports and join them into purchase lots.
 
-Document ids arrive in mixed letter case and rows may be sent twice.  Every
-cleaning step is a keyed aggregation, so exact copies collapse in the map-side
-partial aggregate before any shuffle -- a group of copies, however large,
-never reaches one task whole.
+Document ids arrive in mixed letter case and rows may be sent twice.  Exact
+copies collapse first, in a hash ``distinct`` whose map-side partial aggregate
+runs before any shuffle -- a group of copies, however large, never reaches one
+task whole.  Only then are rare conflicting variants of one id resolved, with
+a sort-based aggregate over the already de-duplicated rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def clean_headers(header: DataFrame) -> DataFrame:
         header.select(
             F.lower("header_id").alias("header_id"), "unit_id", "business_date", "entered_at"
         )
+        .distinct()
         .groupBy("header_id")
         .agg(pick)
         .select("header_id", "_m.unit_id", "_m.business_date", "_m.entered_at")
@@ -47,6 +49,7 @@ def clean_lines(line: DataFrame) -> DataFrame:
             "quantity",
             "cost",
         )
+        .distinct()
         .groupBy("line_id")
         .agg(pick)
         .select("line_id", "_m.header_id", "_m.item_id", "_m.quantity", "_m.cost")

@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Costing windows are CPU-heavy per byte; keep post-shuffle partitions
+    # from being coalesced into a few large ones.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
@@ -70,6 +73,10 @@ def materialize(df: DataFrame) -> DataFrame:
     cuts the lineage, keeps the partitioning and survives lost executors.
     Without one the rows are persisted to memory and disk, and a lost
     partition is recomputed from its lineage."""
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not has_checkpoint_dir(df.sparkSession):
+        return kept
+    # The checkpoint job reads the cached rows instead of recomputing them.
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
