@@ -9,6 +9,8 @@ decimals as doubles, so unit costs use an exact integer half-up formula.
 
 from __future__ import annotations
 
+import re
+
 # Clean documents and lines, then lots: lines joined to documents by id,
 # letter case ignored, exact repeats once.
 LOTS_CTE = """
@@ -43,10 +45,30 @@ def exact_ratio(num: str, den: str) -> str:
     )
 
 
-def _costs_sql(requests: str, rule: str, order: str = "l.business_date DESC, l.line_id DESC") -> str:
-    """Costs for the distinct requests ``req(unit_id, item_id, count_date)``."""
+_CTE_NAMES = ("req", "prev", "base", "walk", "kept", "tot", "lastc", "calc", "meth", "costs")
+
+
+def _costs_sql(
+    requests: str,
+    rule: str,
+    order: str = "l.business_date DESC, l.line_id DESC",
+    lot_filter: str = "",
+    prefix: str = "",
+) -> str:
+    """Costs for the distinct requests ``req(unit_id, item_id, count_date)``.
+
+    ``lot_filter`` adds a condition on lot ``l`` and request ``r``/``b``;
+    ``prefix`` renames the statement's CTEs so two can share one query."""
+    body = _costs_body(requests, rule, order, lot_filter)
+    # None of the CTE names is also a column name.
+    return re.sub(rf"\b({'|'.join(_CTE_NAMES)})\b", rf"{prefix}\1", body) if prefix else body
+
+
+def _costs_body(requests: str, rule: str, order: str, lot_filter: str) -> str:
     period = rule == "period"
     floor = "AND (b.prev_date IS NULL OR l.business_date > b.prev_date)" if period else ""
+    floor += f" AND {lot_filter.replace('r.', 'b.')}" if lot_filter else ""
+    last_filter = f" AND {lot_filter}" if lot_filter else ""
     t = "coalesce(t, 0)" if period else "t"
     v = "coalesce(v, 0)" if period else "v"
     x = f"CASE WHEN prev_quantity < b - {t} THEN prev_quantity ELSE b - {t} END"
@@ -107,7 +129,7 @@ lastc AS (
            row_number() OVER (PARTITION BY r.unit_id, r.item_id, r.count_date
                               ORDER BY l.business_date DESC, l.line_id DESC) AS rn
     FROM req r JOIN lots l
-      ON l.unit_id = r.unit_id AND l.item_id = r.item_id AND l.business_date < r.count_date)
+      ON l.unit_id = r.unit_id AND l.item_id = r.item_id AND l.business_date < r.count_date{last_filter})
   WHERE rn = 1),
 calc AS (
   SELECT b.*, tot.t, tot.v, lastc.last_cost
@@ -163,3 +185,19 @@ FIFO_COST_ALL_COUNTS_ASC_TIES_SQL = _all_counts_sql("ledger", "l.business_date D
 # One answer per costing request, under each rule.
 FIFO_COST_BATCH_SQL = _batch_sql("ledger")
 FIFO_COST_BATCH_PERIOD_SQL = _batch_sql("period")
+
+
+def _restatement_sql() -> str:
+    requests = "SELECT unit_id, item_id, business_date AS count_date FROM inventory"
+    cutoff = "l.entered_at <= CAST(r.count_date + INTERVAL 1 DAY AS TIMESTAMP)"
+    return f"""WITH {LOTS_CTE},{_costs_sql(requests, "ledger", lot_filter=cutoff, prefix="then_")},
+{_costs_sql(requests, "ledger", prefix="now_")}
+SELECT t.unit_id, t.count_date AS business_date, t.item_id,
+       t.fifo_cost AS cost_then, t.method AS method_then, n.fifo_cost AS cost_now, n.method AS method_now
+FROM then_costs t JOIN now_costs n
+  ON n.unit_id = t.unit_id AND n.item_id = t.item_id AND n.count_date = t.count_date
+WHERE t.fifo_cost IS DISTINCT FROM n.fifo_cost OR t.method IS DISTINCT FROM n.method"""
+
+
+# Counts whose cost as computed the day after the count differs from now.
+RESTATEMENT_AFTER_LATE_DOCUMENTS_SQL = _restatement_sql()

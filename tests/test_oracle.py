@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import diff, duck
-from stockcost.plans import costing, costing_sql
+from stockcost.plans import costing, costing_sql, restatement
 
 CASES = {
     "fifo_cost": (lambda s, p: costing.fifo_cost(s, p, on_error="null"), costing_sql.FIFO_COST_SQL),
@@ -12,6 +12,10 @@ CASES = {
     "fifo_cost_batch_period": (costing.fifo_cost_batch_period, costing_sql.FIFO_COST_BATCH_PERIOD_SQL),
     "fifo_cost_all_counts": (costing.fifo_cost_all_counts, costing_sql.FIFO_COST_ALL_COUNTS_SQL),
     "fifo_cost_period_all_counts": (costing.fifo_cost_period_all_counts, costing_sql.FIFO_COST_PERIOD_ALL_COUNTS_SQL),
+    "restatement_after_late_documents": (
+        restatement.restatement_after_late_documents,
+        costing_sql.RESTATEMENT_AFTER_LATE_DOCUMENTS_SQL,
+    ),
 }
 
 
