@@ -110,6 +110,7 @@ base AS (
     ON p.unit_id = r.unit_id AND p.item_id = r.item_id AND p.count_date = r.count_date),
 walk AS (
   SELECT b.unit_id, b.item_id, b.count_date, b.b, l.quantity, l.cost,
+         l.line_id, l.business_date AS lot_date,
          sum(l.quantity) OVER (PARTITION BY b.unit_id, b.item_id, b.count_date
                                ORDER BY {order}
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rq
@@ -117,7 +118,7 @@ walk AS (
     ON l.unit_id = b.unit_id AND l.item_id = b.item_id AND l.business_date < b.count_date {floor}
   WHERE b.b IS NOT NULL),
 kept AS (
-  SELECT unit_id, item_id, count_date, cost,
+  SELECT unit_id, item_id, count_date, cost, line_id, lot_date,
          CASE WHEN quantity < b - (rq - quantity) THEN quantity ELSE b - (rq - quantity) END AS taken
   FROM walk WHERE rq - quantity < b),
 tot AS (
@@ -127,7 +128,7 @@ lastc AS (
   SELECT unit_id, item_id, count_date, last_cost FROM (
     SELECT r.unit_id, r.item_id, r.count_date, l.cost AS last_cost,
            row_number() OVER (PARTITION BY r.unit_id, r.item_id, r.count_date
-                              ORDER BY l.business_date DESC, l.line_id DESC) AS rn
+                              ORDER BY {order}) AS rn
     FROM req r JOIN lots l
       ON l.unit_id = r.unit_id AND l.item_id = r.item_id AND l.business_date < r.count_date{last_filter})
   WHERE rn = 1),
@@ -158,8 +159,17 @@ SELECT w.item_id, c.fifo_cost, coalesce(c.method, 'no_purchase') AS method
 FROM work_items w LEFT JOIN costs c ON c.item_id = w.item_id"""
 
 
+ALL_COUNTS = "SELECT unit_id, item_id, business_date AS count_date FROM inventory"
+
+
+def all_counts_ctes(rule: str = "ledger", prefix: str = "", order: str = "l.business_date DESC, l.line_id DESC") -> str:
+    """CTEs valuing every count; ``{prefix}costs`` holds the results and
+    ``{prefix}kept`` the kept layers.  Follows ``LOTS_CTE``."""
+    return _costs_sql(ALL_COUNTS, rule, order, prefix=prefix)
+
+
 def _all_counts_sql(rule: str, order: str = "l.business_date DESC, l.line_id DESC") -> str:
-    requests = "SELECT unit_id, item_id, business_date AS count_date FROM inventory"
+    requests = ALL_COUNTS
     return f"""WITH {LOTS_CTE},{_costs_sql(requests, rule, order)}
 SELECT unit_id, count_date AS business_date, item_id, b AS quantity, fifo_cost, method FROM costs"""
 

@@ -27,3 +27,26 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     missing, extra, n_want, n_got = diff(job(spark, path), duck(path), sql)
     assert not missing and not extra, (name, missing[:3], extra[:3])
     assert n_want == n_got
+
+
+def _sql_cases():
+    from stockcost.plans import analytics, analytics_sql, quality, quality_sql
+
+    cases = {}
+    for jobs, sqls in ((quality, quality_sql), (analytics, analytics_sql)):
+        for const in dir(sqls):
+            if const.endswith("_SQL"):
+                name = const[:-4].lower()
+                cases[name] = (getattr(jobs, name), getattr(sqls, const))
+    return cases
+
+
+REPORTS = _sql_cases()
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_match_reference_sql(spark, data_dir, name):
+    path = f"{data_dir}/sf0.001"
+    job, sql = REPORTS[name]
+    missing, extra, n_want, n_got = diff(job(spark, path), duck(path), sql)
+    assert not missing and not extra, (name, missing[:3], extra[:3])
