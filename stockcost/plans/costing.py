@@ -97,10 +97,11 @@ def fifo_cost_period(
     path: str,
     unit_id: int = DEFAULT_UNIT,
     count_date: str = DEFAULT_DATE,
-    on_error: str = "raise",
+    on_error: str = "null",
 ) -> DataFrame:
     """FIFO unit cost under the written method: purchases since the previous
-    count, topped up from it, else the purchases' average."""
+    count, topped up from it, else the purchases' average.  Error branches
+    give NULL costs unless ``on_error="raise"``."""
     return fifo_cost(spark, path, unit_id, count_date, rule="period", on_error=on_error)
 
 
