@@ -22,6 +22,11 @@ def _guid(*parts: Column) -> Column:
     return F.concat_ws("-", *[F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
+def _div(col: Column, n: int) -> Column:
+    """Integer division of a non-negative id."""
+    return F.floor(col / F.lit(n)).cast("long")
+
+
 def _draw(low: int, high: int, *parts: Column) -> Column:
     """Uniform integer in ``[low, high]`` hashed from ``parts``."""
     return F.lit(low) + F.pmod(F.xxhash64(*parts), F.lit(high - low + 1))
@@ -44,7 +49,7 @@ def generate_purchases(
     days = (end - start).days + 1
     first = start - dt.timedelta(days=1)
     docs = spark.range(units * days).select(
-        (F.col("id") // days + 1 + unit_offset).cast("int").alias("unit_id"),
+        (_div(F.col("id"), days) + 1 + unit_offset).cast("int").alias("unit_id"),
         F.date_add(F.lit(first), (F.col("id") % days).cast("int")).alias("business_date"),
     )
     headers = docs.select(
@@ -54,8 +59,8 @@ def generate_purchases(
         F.col("business_date").cast("timestamp_ntz").alias("entered_at"),
     )
     rows = spark.range(units * days * items).select(
-        (F.col("id") // (days * items) + 1 + unit_offset).cast("int").alias("unit_id"),
-        F.date_add(F.lit(first), ((F.col("id") // items) % days).cast("int")).alias("business_date"),
+        (_div(F.col("id"), days * items) + 1 + unit_offset).cast("int").alias("unit_id"),
+        F.date_add(F.lit(first), (_div(F.col("id"), items) % days).cast("int")).alias("business_date"),
         (F.col("id") % items + 1).cast("int").alias("item_id"),
     )
     key = (F.lit(seed), F.col("unit_id"), F.col("business_date"), F.col("item_id"))
@@ -82,7 +87,7 @@ def generate_counts(
     closing count on ``end`` is ``closing_quantity`` at cost 0 (not valued)."""
     first = start - dt.timedelta(days=1)
     per = spark.range(units * items).select(
-        (F.col("id") // items + 1 + unit_offset).cast("int").alias("unit_id"),
+        (_div(F.col("id"), items) + 1 + unit_offset).cast("int").alias("unit_id"),
         (F.col("id") % items + 1).cast("int").alias("item_id"),
     )
     key = (F.lit(seed), F.col("unit_id"), F.lit(first), F.col("item_id"))
