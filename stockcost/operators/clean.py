@@ -68,7 +68,13 @@ def purchase_lots(ledger: Ledger, header_filter: Column | None = None) -> DataFr
     """
     raw = ledger.header if header_filter is None else ledger.header.where(header_filter)
     headers = clean_headers(raw)
-    lines = clean_lines(ledger.line)
+    line_rows = ledger.line
+    if header_filter is not None:
+        # Copies of a line share its document, so lines of other documents
+        # can be dropped before de-duplication instead of after the join.
+        ids = raw.select(F.lower("header_id").alias("_doc")).distinct()
+        line_rows = line_rows.join(ids, F.lower(line_rows["header_id"]) == ids["_doc"], "left_semi")
+    lines = clean_lines(line_rows)
     return lines.join(headers, "header_id").select(
         "line_id", "header_id", "unit_id", "business_date", "entered_at", "item_id", "quantity", "cost"
     )

@@ -61,7 +61,9 @@ def with_counts(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_branches(df: DataFrame) -> tuple[Column, Column]:
+def ledger_branches() -> tuple[Column, Column]:
+    """Method and cost under the costing query's rule, from ``_T``, ``_V``,
+    ``_last_cost``, ``base_quantity`` and the previous count's columns."""
     T, V, B = F.col("_T"), F.col("_V"), F.col("base_quantity")
     has_prev = F.col("prev_date").isNotNull()
     x = F.least(F.col("prev_quantity"), B - T).cast(TAKEN)
@@ -81,7 +83,8 @@ def _ledger_branches(df: DataFrame) -> tuple[Column, Column]:
     return method, cost
 
 
-def _period_branches(df: DataFrame) -> tuple[Column, Column]:
+def period_branches() -> tuple[Column, Column]:
+    """Method and cost under the written method, from the same columns."""
     T = F.coalesce(F.col("_T"), F.lit(0).cast(TAKEN))
     V = F.coalesce(F.col("_V"), F.lit(0).cast("decimal(38,4)"))
     B = F.col("base_quantity")
@@ -139,7 +142,7 @@ def cost_counts(
     positions, layers = fifo_layers(index, requests, floor_col=floor)
     sums = layer_sums(layers, REQ_KEY)
     df = positions.join(sums, REQ_KEY, "left")
-    method, cost = (_ledger_branches if rule == "ledger" else _period_branches)(df)
+    method, cost = (ledger_branches if rule == "ledger" else period_branches)()
     context = F.concat_ws(" ", F.lit("unit"), F.col("unit_id"), F.lit("item"), F.col("item_id"), F.lit("date"), F.col("count_date").cast("string"))
     df = df.withColumn("method", method)
     df = df.withColumn("fifo_cost", guard(cost, F.col("method"), on_error, context))

@@ -25,7 +25,7 @@ from stockcost.functions.columns import null_safe_differs
 from stockcost.operators.asof import asof
 from stockcost.operators.clean import purchase_lots
 from stockcost.operators.layers import KEY, RUN, TAKEN, index_lots, lot_positions
-from stockcost.operators.valuation import _ledger_branches, cost_counts
+from stockcost.operators.valuation import ledger_branches, cost_counts
 from stockcost.plans.costing import count_requests_of
 from stockcost.schema import RESULT_COST, read_ledger
 
@@ -114,7 +114,7 @@ def restatement_after_late_documents(spark: SparkSession, path: str) -> DataFram
         .agg(F.max_by("cost", "_r").alias("_last_cost"))
     )
     then = positions.drop("_last_cost").join(sums, REQ, "left").join(tail, REQ, "left")
-    method, cost = _ledger_branches(then)
+    method, cost = ledger_branches()
     then = then.withColumn("method_then", method).withColumn("cost_then", cost.cast(RESULT_COST))
 
     now = cost_counts(index, counts.join(per_count.select(*REQ), REQ, "left_semi"), on_error="null").select(
