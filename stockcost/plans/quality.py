@@ -8,10 +8,9 @@ they distort costing.  All are keyed aggregations and anti-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockcost.operators.asof import asof
 from stockcost.operators.clean import clean_headers, clean_lines, purchase_lots
 from stockcost.operators.layers import TAKEN
 from stockcost.schema import KEYS, read_ledger, read_table
@@ -92,24 +91,45 @@ def late_documents(spark: SparkSession, path: str) -> DataFrame:
     """Purchase documents recorded after a later stock count at their unit had
     already been taken; such documents change valuations after the fact.
 
-    The next count date comes from an as-of lookup on the unit's distinct
-    count dates, which are bounded by the calendar."""
+    The next count date comes from the units' distinct count dates, which
+    are bounded by the calendar."""
     ledger = read_ledger(spark, path)
     count_dates = ledger.inventory.select("unit_id", "business_date").distinct()
     return late_against(clean_headers(ledger.header), count_dates)
 
 
+def next_count_by_day(count_dates: DataFrame) -> DataFrame:
+    """For each unit and day from its first to its last count date, the next
+    count date strictly after that day.
+
+    Built from the units' distinct count dates, so its size is bounded by
+    units x calendar days, whatever the number of documents; a window over the
+    count dates of one unit is bounded the same way."""
+    w = Window.partitionBy("unit_id").orderBy("business_date")
+    spans = count_dates.select(
+        "unit_id", F.lag("business_date").over(w).alias("_from"), F.col("business_date").alias("next_count")
+    ).where(F.col("_from").isNotNull())
+    return spans.select(
+        "unit_id",
+        F.explode(F.sequence(F.col("_from"), F.date_sub("next_count", 1))).alias("business_date"),
+        "next_count",
+    )
+
+
 def late_against(headers: DataFrame, count_dates: DataFrame) -> DataFrame:
-    """Late documents among ``headers`` given the units' count dates."""
-    found = asof(
-        headers,
-        count_dates,
-        ["unit_id"],
-        "business_date",
-        "business_date",
-        [F.col("business_date").alias("next_count")],
-        direction="forward",
-        strict=True,
+    """Late documents among ``headers`` given the units' count dates.
+
+    The next count after a document's date is an equi-join on unit and day
+    with ``next_count_by_day`` (documents dated before a unit's first count
+    take that first count), so no task ever holds one unit's documents."""
+    first = count_dates.groupBy("unit_id").agg(F.min("business_date").alias("_first"))
+    found = (
+        headers.join(next_count_by_day(count_dates), ["unit_id", "business_date"], "left")
+        .join(first, "unit_id", "left")
+        .withColumn(
+            "next_count",
+            F.when(F.col("business_date") < F.col("_first"), F.col("_first")).otherwise(F.col("next_count")),
+        )
     )
     entered = F.to_date("entered_at")
     return found.where(F.col("next_count").isNotNull() & (entered > F.col("next_count"))).select(

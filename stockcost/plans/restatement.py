@@ -51,9 +51,17 @@ def restatement_after_late_documents(spark: SparkSession, path: str) -> DataFram
     late = index.ranked.withColumn("_known", known_from(F.col("entered_at"))).where(
         F.col("_known") > F.date_add("business_date", 1)
     )
-    missing = late.join(counts.select(*KEY, "count_date"), KEY).where(
-        (F.col("business_date") < F.col("count_date")) & (F.col("count_date") < F.col("_known"))
-    ).select(*REQ, F.col("line_id").alias("_miss_line"), F.col("_r").alias("_miss_r"), F.col("quantity").alias("_miss_q"))
+    # Each late lot is missing at the counts dated inside its lateness window;
+    # expanding the window into days makes that an equi-join on unit, item
+    # and date, spread over all three keys.
+    window_days = late.select(
+        *KEY,
+        F.col("line_id").alias("_miss_line"),
+        F.col("_r").alias("_miss_r"),
+        F.col("quantity").alias("_miss_q"),
+        F.explode(F.sequence(F.date_add("business_date", 1), F.date_sub("_known", 1))).alias("count_date"),
+    )
+    missing = window_days.join(counts.select(*REQ), REQ).select(*REQ, "_miss_line", "_miss_r", "_miss_q")
     per_count = missing.groupBy(*REQ).agg(
         F.sum("_miss_q").alias("_x_all"),
         F.sum(F.greatest(F.col("_miss_q"), F.lit(0))).alias("_x_pos"),
