@@ -46,7 +46,7 @@ def heavy_hitter_items(spark: SparkSession, path: str, min_share: float = 0.05)
     ``min_share``: the keys to salt or split in big jobs.
 
     One pass of per-item counters combined map-side; the total is a scalar
-    subquery over the same lines, so nothing is collected to the driver."""
+    subquery over the same lines, so no rows are collected to the Spark driver."""
     lines = clean_lines(read_ledger(spark, path).line)
     total = lines.select(F.count(F.lit(1))).scalar()
     return (

@@ -4,7 +4,7 @@ Each job exposes one intermediate of the FIFO costing at unit ``U`` on count
 date ``D`` (defaults: unit 1, 2024-01-01): the lots, the base quantity, the
 newest-first running total, the kept layers and their totals, the fallbacks
 (last purchase cost, previous count) and the branch results.  They are the
-building blocks a reviewer of one valuation looks at, and each is computed
+building blocks an analyst checks when one valuation looks wrong, and each is computed
 with the same engine as the full costing jobs.
 """
 
