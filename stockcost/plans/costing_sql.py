@@ -118,7 +118,7 @@ walk AS (
     ON l.unit_id = b.unit_id AND l.item_id = b.item_id AND l.business_date < b.count_date {floor}
   WHERE b.b IS NOT NULL),
 kept AS (
-  SELECT unit_id, item_id, count_date, cost, line_id, lot_date,
+  SELECT unit_id, item_id, count_date, cost, line_id, lot_date, b,
          CASE WHEN quantity < b - (rq - quantity) THEN quantity ELSE b - (rq - quantity) END AS taken
   FROM walk WHERE rq - quantity < b),
 tot AS (

@@ -30,10 +30,10 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
 
 
 def _sql_cases():
-    from stockcost.plans import analytics, analytics_sql, quality, quality_sql
+    from stockcost.plans import analytics, analytics_sql, quality, quality_sql, steps, steps_sql
 
     cases = {}
-    for jobs, sqls in ((quality, quality_sql), (analytics, analytics_sql)):
+    for jobs, sqls in ((quality, quality_sql), (analytics, analytics_sql), (steps, steps_sql)):
         for const in dir(sqls):
             if const.endswith("_SQL"):
                 name = const[:-4].lower()
