@@ -117,3 +117,16 @@ c AS (
 SELECT unit_id, business_date, item_id, prev_date, prev_cost, fifo_cost,
        CAST(fifo_cost - prev_cost AS DECIMAL(38,6)) AS change
 FROM c WHERE prev_date IS NOT NULL AND prev_cost IS NOT NULL AND fifo_cost IS NOT NULL"""
+
+# Opening value plus purchases minus closing value between consecutive counts.
+CONSUMPTION_COST_SQL = f"""{_CONSUMPTION},{all_counts_ctes()}
+SELECT c.unit_id, c.business_date, c.item_id,
+       CAST(c.prev_quantity * o.fifo_cost AS DECIMAL(38,6)) AS opening_value,
+       c.purchased_value,
+       CAST(c.quantity * k.fifo_cost AS DECIMAL(38,6)) AS closing_value,
+       CAST(round(CAST(c.prev_quantity * o.fifo_cost AS DECIMAL(38,6)) + c.purchased_value
+                  - CAST(c.quantity * k.fifo_cost AS DECIMAL(38,6)), 2) AS DECIMAL(38,2)) AS used_cost
+FROM cons c
+JOIN costs k ON k.unit_id = c.unit_id AND k.item_id = c.item_id AND k.count_date = c.business_date
+JOIN costs o ON o.unit_id = c.unit_id AND o.item_id = c.item_id AND o.count_date = c.prev_date
+WHERE k.fifo_cost IS NOT NULL AND o.fifo_cost IS NOT NULL"""

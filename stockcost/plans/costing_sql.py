@@ -211,3 +211,33 @@ WHERE t.fifo_cost IS DISTINCT FROM n.fifo_cost OR t.method IS DISTINCT FROM n.me
 
 # Counts whose cost as computed the day after the count differs from now.
 RESTATEMENT_AFTER_LATE_DOCUMENTS_SQL = _restatement_sql()
+
+
+def _all_units_sql(count_date: str = "2024-01-01") -> str:
+    requests = (
+        f"SELECT DISTINCT u.unit_id, w.item_id, DATE '{count_date}' AS count_date "
+        "FROM (SELECT unit_id FROM purchase_header UNION SELECT unit_id FROM inventory) u, work_items w "
+        "WHERE w.item_id IS NOT NULL"
+    )
+    return f"""WITH {LOTS_CTE},{_costs_sql(requests, "ledger")},
+units AS (SELECT unit_id FROM purchase_header UNION SELECT unit_id FROM inventory)
+SELECT u.unit_id, w.item_id, c.fifo_cost, coalesce(c.method, 'no_purchase') AS method
+FROM units u CROSS JOIN work_items w
+LEFT JOIN costs c ON c.unit_id = u.unit_id AND c.item_id = w.item_id"""
+
+
+def _as_known_at_sql(unit: int = 1, count_date: str = "2024-01-01", known_at: str = "2024-01-02 00:00:00") -> str:
+    requests = (
+        f"SELECT DISTINCT {unit} AS unit_id, item_id, DATE '{count_date}' AS count_date "
+        "FROM work_items WHERE item_id IS NOT NULL"
+    )
+    cutoff = f"l.entered_at <= TIMESTAMP '{known_at}'"
+    return f"""WITH {LOTS_CTE},{_costs_sql(requests, "ledger", lot_filter=cutoff)}
+SELECT w.item_id, c.fifo_cost, coalesce(c.method, 'no_purchase') AS method
+FROM work_items w LEFT JOIN costs c ON c.item_id = w.item_id"""
+
+
+# The work list costed at every unit on 2024-01-01.
+FIFO_COST_ALL_UNITS_SQL = _all_units_sql()
+# The work list at unit 1 on 2024-01-01 with documents recorded by 2024-01-02 00:00.
+FIFO_COST_AS_KNOWN_AT_SQL = _as_known_at_sql()

@@ -12,6 +12,11 @@ CASES = {
     "fifo_cost_batch_period": (costing.fifo_cost_batch_period, costing_sql.FIFO_COST_BATCH_PERIOD_SQL),
     "fifo_cost_all_counts": (costing.fifo_cost_all_counts, costing_sql.FIFO_COST_ALL_COUNTS_SQL),
     "fifo_cost_period_all_counts": (costing.fifo_cost_period_all_counts, costing_sql.FIFO_COST_PERIOD_ALL_COUNTS_SQL),
+    "fifo_cost_all_units": (lambda s, p: costing.fifo_cost_all_units(s, p, on_error="null"), costing_sql.FIFO_COST_ALL_UNITS_SQL),
+    "fifo_cost_as_known_at": (
+        lambda s, p: costing.fifo_cost_as_known_at(s, p, on_error="null"),
+        costing_sql.FIFO_COST_AS_KNOWN_AT_SQL,
+    ),
     "restatement_after_late_documents": (
         restatement.restatement_after_late_documents,
         costing_sql.RESTATEMENT_AFTER_LATE_DOCUMENTS_SQL,

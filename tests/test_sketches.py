@@ -60,3 +60,23 @@ def test_forecast_beats_a_flat_guess_on_held_out_months(spark, data_dir):
     err_fc = sum(abs(r.forecast_cost - r.actual) for r in rows) / len(rows)
     err_mean = sum(abs(r.mean - r.actual) for r in rows) / len(rows)
     assert err_fc <= err_mean * 1.25
+
+
+def test_anomaly_scores_are_robust_z_scores(spark, data_dir):
+    """Scores equal a plain median / MAD computation over each unit and
+    item's implied consumption."""
+    import statistics
+
+    from stockcost.plans.analytics import implied_consumption
+
+    path = f"{data_dir}/sf0.001"
+    series = {}
+    for r in implied_consumption(spark, path).collect():
+        series.setdefault((r.unit_id, r.item_id), []).append(float(r.consumed))
+    for r in models.count_anomaly_scores(spark, path).collect():
+        values = series[(r.unit_id, r.item_id)]
+        med = statistics.median(values)
+        mad = statistics.median(abs(v - med) for v in values)
+        want = 0.0 if mad == 0 else 0.6745 * (float(r.consumed) - med) / mad
+        assert abs(r.score - round(want, 6)) < 1e-5, (r, want)
+        assert r.exceeds_available == (r.consumed < 0)
