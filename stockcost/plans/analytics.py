@@ -265,3 +265,29 @@ def same_day_lot_ties(spark: SparkSession, path: str) -> DataFrame:
     desc = count_costs(spark, path, same_day="desc").select(*COUNT_KEY, F.col("fifo_cost").alias("cost_desc"))
     asc = count_costs(spark, path, same_day="asc").select(*COUNT_KEY, F.col("fifo_cost").alias("cost_asc"))
     return desc.join(asc, COUNT_KEY).where(null_safe_differs(F.col("cost_desc"), F.col("cost_asc")))
+
+
+def monthly_cost_of_goods_used(spark: SparkSession, path: str) -> DataFrame:
+    """Cost of goods used per unit and calendar month of the closing count,
+    summed over items from ``consumption_cost``."""
+    c = consumption_cost(spark, path)
+    return c.groupBy("unit_id", F.trunc("business_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("used_cost").cast("decimal(38,2)").alias("used_cost"),
+    )
+
+
+def stock_turnover(spark: SparkSession, path: str) -> DataFrame:
+    """Days of stock on hand at each count: the counted quantity divided by
+    the average daily consumption since the previous count.  NULL when nothing
+    was consumed."""
+    c = implied_consumption(spark, path)
+    days = F.datediff("business_date", "prev_date")
+    cover = F.col("quantity") * days / F.col("consumed")
+    return c.select(
+        *COUNT_KEY,
+        "quantity",
+        "consumed",
+        days.alias("days"),
+        F.when(F.col("consumed") > 0, F.round(cover, 2).cast("decimal(38,2)")).alias("days_of_stock"),
+    )

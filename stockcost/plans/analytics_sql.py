@@ -130,3 +130,21 @@ FROM cons c
 JOIN costs k ON k.unit_id = c.unit_id AND k.item_id = c.item_id AND k.count_date = c.business_date
 JOIN costs o ON o.unit_id = c.unit_id AND o.item_id = c.item_id AND o.count_date = c.prev_date
 WHERE k.fifo_cost IS NOT NULL AND o.fifo_cost IS NOT NULL"""
+
+# Cost of goods used per unit and month of the closing count.
+MONTHLY_COST_OF_GOODS_USED_SQL = f"""WITH u AS ({CONSUMPTION_COST_SQL})
+SELECT unit_id, CAST(date_trunc('month', business_date) AS DATE) AS month, count(*) AS items,
+       CAST(sum(used_cost) AS DECIMAL(38,2)) AS used_cost
+FROM u GROUP BY ALL"""
+
+# Days of stock on hand at each count at the rate consumed since the previous one.
+STOCK_TURNOVER_SQL = f"""{_CONSUMPTION},
+t AS (SELECT unit_id, business_date, item_id, quantity,
+             CAST(prev_quantity + purchased - quantity AS DECIMAL(23,2)) AS consumed,
+             CAST(date_diff('day', prev_date, business_date) AS INTEGER) AS days
+      FROM cons)
+SELECT unit_id, business_date, item_id, quantity, consumed, days,
+       CASE WHEN consumed > 0 THEN CAST(CAST(
+         (2 * CAST(quantity * 100 AS HUGEINT) * days * 100 + CAST(consumed * 100 AS HUGEINT))
+         // (2 * CAST(consumed * 100 AS HUGEINT)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) END AS days_of_stock
+FROM t"""
