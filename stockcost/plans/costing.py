@@ -216,10 +216,12 @@ def fifo_cost_all_units(
     )
     requests = with_counts(pairs.withColumn("count_date", d), inventory)
     costs = cost_counts(index_lots(lots), requests, on_error=on_error).select("unit_id", "item_id", "fifo_cost", "method")
-    units = ledger.header.select("unit_id").unionByName(ledger.inventory.select("unit_id")).distinct()
-    # Units and the work list are both small dimension tables; their product
-    # is the shape of the answer.
-    grid = F.broadcast(units).crossJoin(work_items.select("item_id"))
+    units = ledger.header.select("unit_id").unionByName(ledger.inventory.select("unit_id"))
+    # The answer has one row per unit and work-list row.  The distinct unit
+    # ids (one per stocking unit, not per row of data) arrive as one scalar
+    # array and are exploded onto each work-list row -- no join at all.
+    unit_ids = units.select(F.array_sort(F.collect_set("unit_id"))).scalar()
+    grid = work_items.select(F.explode(unit_ids).alias("unit_id"), "item_id")
     return grid.join(costs, ["unit_id", "item_id"], "left").select(
         "unit_id",
         "item_id",
