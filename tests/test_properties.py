@@ -73,6 +73,9 @@ def _check(spark, raw_lots, raw_counts):
         line_id = f"l{i:04d}"
         lines.append((line_id, f"h{day:03d}", 7, Decimal(q), Decimal(c)))
         lots.append((DAY0 + dt.timedelta(days=day), line_id, q, c))
+    # Another unit buys the same item at other costs; it must change nothing.
+    headers += [(f"x{day:03d}", 2, DAY0 + dt.timedelta(days=day), dt.datetime(2023, 1, 1)) for day in range(0, 21, 5)]
+    lines += [(f"x{day:04d}", f"x{day:03d}", 7, Decimal(50), Decimal(99)) for day in range(0, 21, 5)]
     counts = [(1, DAY0 + dt.timedelta(days=day), 7, Decimal(b), Decimal(pc)) for day, b, pc in raw_counts]
     ledger = Ledger(
         spark.createDataFrame(headers, PURCHASE_HEADER),
