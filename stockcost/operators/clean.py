@@ -1,10 +1,10 @@
 """Clean raw purchase exports and join them into purchase lots.
 
-Document ids arrive in mixed letter case and rows may be sent twice.  Exact
-copies collapse first, in a hash ``distinct`` whose map-side partial aggregate
-runs before any shuffle -- a group of copies, however large, never reaches one
-task whole.  Only then are rare conflicting variants of one id resolved, with
-a sort-based aggregate over the already de-duplicated rows.
+Document ids arrive in mixed letter case and rows may be sent twice.  Each
+cleaning step is an aggregation keyed on the lower-cased id, so exact copies
+combine in the map-side partial aggregate before any shuffle -- a group of
+copies, however large, never reaches one task whole -- and conflicting
+variants of one id resolve to a deterministic winner.
 """
 
 from __future__ import annotations
