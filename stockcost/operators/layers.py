@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcost.operators.asof import asof
-from stockcost.session import materialize
+from stockcost.session import store
 
 KEY = ["unit_id", "item_id"]
 CHUNK = ["unit_id", "item_id", "business_date", "_pfx"]
@@ -69,7 +69,7 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, ke
     newest-first walk: ``"desc"`` (line id descending, the default) or ``"asc"``.
 
     The ranked lots and chunk table feed several lookups and joins; with
-    ``keep`` they are computed once (see ``stockcost.session.materialize``)
+    ``keep`` they are computed once (see ``stockcost.session.store``)
     instead of once per consumer."""
     if same_day not in ("desc", "asc"):
         raise ValueError("same_day must be 'desc' or 'asc'")
@@ -105,7 +105,7 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, ke
     )
 
     if keep:
-        ranked = materialize(ranked)
+        ranked = store(ranked, "lots")
 
     # Grouping by the chunk key reuses the ranked lots' partitioning.
     chunk_rows = ranked.groupBy(*CHUNK, "_chunk_no", "_v_end").agg(
@@ -118,7 +118,7 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, ke
     upto = Window.partitionBy(*KEY).orderBy("_chunk_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     chunks = chunk_rows.withColumn("_pm_end", F.max("_smax").over(upto)).drop("_smax")
     if keep:
-        chunks = materialize(chunks)
+        chunks = store(chunks, "lot_chunks")
     return LotIndex(ranked, chunks, same_day)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins at run
@@ -31,19 +32,20 @@ def build_session(master: str = "local[*]", app: str = "stockcost", **conf: str)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables.
-
-    Uses ``spark.checkpoint.dir`` when the cluster names one, else the
-    session's checkpoint directory, else the SQL warehouse folder.
-    """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The cluster's shared folder for intermediate tables, ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a temporary folder of its own; a
+    cluster session stops, since its executors share no local folder."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = "file://" + tempfile.mkdtemp(prefix="stockcost-")
+    _made.append((spark, folder))
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -51,32 +53,39 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session has a reliable checkpoint folder.
-
-    Uses the folder already set on the context, else the one the cluster names
-    in ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return True
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return True
-    return False
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
-
-    With a checkpoint folder the rows are written there (``checkpoint``), which
-    cuts the lineage, keeps the partitioning and survives lost executors.
-    Without one the rows are persisted to memory and disk, and a lost
-    partition is recomputed from its lineage."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not has_checkpoint_dir(df.sparkSession):
-        return kept
-    # The checkpoint job reads the cached rows instead of recomputing them.
-    written = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return written
+# Folders that this process made, with the session that can delete them.
+_made: list[tuple[SparkSession, str]] = []
+
+
+def store(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once for several consumers: write it as Parquet to the shared folder and read it back.
+
+    This cuts the lineage, lets readers prune columns and survives lost
+    executors.  The files go with :func:`discard`, or when the process ends."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    _made.append((spark, path))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind tables that :func:`store` returned, once nothing reads them any more."""
+    for df in tables:
+        files = df.inputFiles()
+        for made in [m for m in _made if files and m[1].rsplit("/", 1)[-1] in files[0]]:
+            _made.remove(made)
+            _delete(*made)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@atexit.register
+def _delete_all() -> None:
+    while _made:
+        made = _made.pop()
+        if made[0].sparkContext._jsc is not None:
+            _delete(*made)
