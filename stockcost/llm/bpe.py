@@ -170,8 +170,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 
-def digest_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFrame:
-    """Per encoded text: number of tokens, and SHA-256 of its ids and of the text decoded from them."""
+def digest_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", keep_ids: bool = False) -> DataFrame:
+    """Per encoded text: number of tokens, and SHA-256 of its ids and of the text decoded from them; with ``keep_ids`` also the ids."""
     name = os.path.basename(tokenizer)
     kind = encoded.schema[id_col].dataType.simpleString()
 
@@ -180,13 +180,18 @@ def digest_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") ->
         for batch in batches:
             out = [_digests(coder, np.frombuffer(ids, dtype="<u4")) for ids in batch.column(1).to_pylist()]
             n, ids, text = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(text, pa.string())], ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(text, pa.string()), *batch.columns[1 : 1 + keep_ids]], ["id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids])
 
-    return encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(digest, f"id {kind}, {DIGESTS}").withColumnRenamed("id", id_col)
+    return encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(digest, f"id {kind}, {DIGESTS}" + ", ids binary" * keep_ids).withColumnRenamed("id", id_col)
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The byte-level BPE file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer_path(tokenizer_dir)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return digest_tokens(encode_texts(docs, tokenizer), tokenizer)
