@@ -36,7 +36,7 @@ from stockcost.llm.graph import components, join_groups
 from stockcost.llm.words import combine, hash_words, mix, runs
 from stockcost.session import store
 
-BITS = 1024
+LEAST_BITS = 512
 BLOCK = 1024
 # Stored hashes keep 40 bits, enough to compare two sets without chance matches.
 _HASH_BYTES = 5
@@ -54,7 +54,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Per row: id, number of distinct shingles ``n``, digest ``same`` that equal sets share, the packed ``items`` and a bitmap of their parities."""
+    """Per row: id, number of distinct shingles ``n``, digest ``same`` that equal sets share, the packed ``items`` and a bitmap with the parity of each bucket, which grows with the set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,8 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> Dat
                     n.append(len(found))
                     same.append(np.array([found.sum(), mix(found).sum()], dtype=np.uint64).tobytes())
                     items.append(pack(found))
-                    parity = np.bincount((found & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+                    size = max(LEAST_BITS, 1 << len(found).bit_length())
+                    parity = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
                     bits.append(np.packbits(parity.astype(np.uint8)).tobytes())
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(begin, end - begin), pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(items, pa.binary()), pa.array(bits, pa.binary())], ["id", "n", "same", "items", "bits"])
 
@@ -107,8 +108,39 @@ def index_lists(sets: DataFrame, percent: int) -> DataFrame:
     return postings.repartition("token").sortWithinPartitions("token", "id").mapInArrow(lead, "token long, id long, leader long")
 
 
-def _bitmaps(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64)
+class Bitmaps:
+    """Parity bitmaps of many sets, halved where needed to compare sets of different sizes."""
+
+    def __init__(self, column: pa.Array):
+        self.rows = column.to_pylist()
+        self.size = np.array([len(row) for row in self.rows], dtype=np.int64)
+        self._folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _fold(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bitmaps of ``size`` bytes for the sets that have this or twice this size, and where each set's is."""
+        if size not in self._folded:
+            place = np.zeros(len(self.rows), dtype=np.int64)
+            parts, begin = [], 0
+            for factor in (1, 2):
+                chosen = np.flatnonzero(self.size == size * factor)
+                bits = np.frombuffer(b"".join(self.rows[i] for i in chosen), dtype=np.uint64).reshape(len(chosen), factor, size // 8)
+                parts.append(np.bitwise_xor.reduce(bits, axis=1))
+                place[chosen] = np.arange(begin, begin + len(chosen))
+                begin += len(chosen)
+            self._folded[size] = np.concatenate(parts), place
+        return self._folded[size]
+
+    def differ(self, mine: np.ndarray, other: "Bitmaps", theirs: np.ndarray) -> np.ndarray:
+        """At least so many elements lie in one of the two sets only; bitmaps may differ in size by one halving."""
+        sizes, out = np.minimum(self.size[mine], other.size[theirs]), np.zeros(len(mine), dtype=np.int64)
+        for size in np.unique(sizes).tolist():
+            at = np.flatnonzero(sizes == size)
+            (a, place_a), (b, place_b) = self._fold(size), other._fold(size)
+            step = max(1, (1 << 22) // size)
+            for k in range(0, len(at), step):
+                part = at[k : k + step]
+                out[part] = np.bitwise_count(a[place_a[mine[part]]] ^ b[place_b[theirs[part]]]).sum(axis=1, dtype=np.int64)
+        return out
 
 
 def _may_link(percent: int):
@@ -116,9 +148,11 @@ def _may_link(percent: int):
 
     @arrow_udf(T.BooleanType())
     def check(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
-        total = n_a.to_numpy() + n_b.to_numpy()
-        differ = np.bitwise_count(_bitmaps(bits_a) ^ _bitmaps(bits_b)).sum(axis=1, dtype=np.int64)
-        return pa.array(_reachable(total, differ, percent))
+        x, y = n_a.to_numpy(), n_b.to_numpy()
+        ok = 100 * np.minimum(x, y) >= percent * np.maximum(x, y)
+        at = np.flatnonzero(ok)
+        ok[at] = _reachable((x + y)[at], Bitmaps(bits_a).differ(at, Bitmaps(bits_b), at), percent)
+        return pa.array(ok)
 
     return check
 
@@ -164,7 +198,7 @@ def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, perce
     def compare(members: pa.Table) -> Iterator[pa.RecordBatch]:
         members = members.sort_by([("n", "ascending"), ("id", "ascending")])
         ids, n, part, leader = (members[c].to_numpy() for c in ("id", "n", "component", "leader"))
-        bits = _bitmaps(members["bits"])
+        bits = Bitmaps(members["bits"])
         for i in range(0, len(ids), BLOCK):
             a = slice(i, i + BLOCK)
             for j in range(i, len(ids), BLOCK):
@@ -175,13 +209,11 @@ def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, perce
                 if i == j:
                     open_pairs = np.triu(open_pairs, 1)
                 x, y = np.nonzero(open_pairs)
-                for k in range(0, len(x), 1 << 17):
-                    p, q = x[k : k + (1 << 17)] + i, y[k : k + (1 << 17)] + j
-                    differ = np.bitwise_count(bits[p] ^ bits[q]).sum(axis=1, dtype=np.int64)
-                    ok = _reachable(n[p] + n[q], differ, percent)
-                    if ok.any():
-                        p, q = ids[p[ok]], ids[q[ok]]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
+                x, y = x + i, y + j
+                ok = _reachable(n[x] + n[y], bits.differ(x, bits, y), percent)
+                if ok.any():
+                    p, q = ids[x[ok]], ids[y[ok]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
 
     def compare_all(members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(compare(members), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
