@@ -192,7 +192,9 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list in different components that sizes and bitmaps leave possible."""
     rows = lists.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")).where("low < high and members > 2").select("token")
+    mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    # Lists with the same members, as a shared passage leaves them, are read once.
+    mixed = mixed.where("low < high and members > 2").groupBy("low", "high", "members", "who").agg(F.min("token").alias("token")).select("token")
     rows = rows.join(mixed, "token", "left_semi").join(sets.select("id", "n", "bits"), "id")
 
     def compare(members: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -102,7 +102,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text", l
     """Terms whose ``disclosure`` of some entity reaches the threshold, with the highest one of each.
 
     ``found`` has the lines that hold entities: ``line`` and ``entities``, an array.
-    Only distinct lines count, so copies of a text add nothing."""
+    Only distinct lines count, so copies of a text add nothing; how many lines of the
+    corpus hold a term is estimated to about 2 %."""
     lines = found.select("line", "entities").distinct().withColumn("id", F.xxhash64("line"))
     pairs = lines.select("id", F.explode("entities").alias("entity"), F.array_distinct(F.split(F.lower("line"), _BREAK)).alias("terms"))
     often = pairs.groupBy("entity").agg(F.countDistinct("id").alias("entity_lines")).where(F.col("entity_lines") >= least_lines)
@@ -112,7 +113,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text", l
     candidates = together.select("term").distinct()
     all_lines = docs.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line"))
     words = all_lines.select(F.xxhash64("line").alias("id"), F.explode(F.split(F.lower("line"), _BREAK)).alias("term"))
-    spread = words.join(candidates, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("term_lines"))
+    spread = words.join(candidates, "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("term_lines"))
     total = all_lines.agg(F.count(F.lit(1))).first()[0]
     share = F.col("both") / float(max(total, 2))
     information = F.log2(F.col("both") * float(max(total, 2)) / (F.col("term_lines") * F.col("entity_lines")))
