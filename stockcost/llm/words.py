@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _RANDOM = np.random.default_rng(20240229)
 # One odd 64-bit value per byte; a capital letter shares the value of its small letter.
@@ -44,6 +45,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python at most ``rows`` texts at a time; Spark's own bound is made for narrow rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, min(rows, int(spark.conf.get(setting)) or rows))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits (the SplitMix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
