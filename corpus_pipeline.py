@@ -11,31 +11,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcost.llm import bpe, exact_dedup, mixing, ngram_join, quality
+from stockcost.llm.words import bound_batches
 from stockcost.session import store
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    bound_batches(spark)
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    bound_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its 5-word shingles."""
+    bound_batches(spark)
     return ngram_join.keep_one_of_similar(docs)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
+    bound_batches(spark)
     return mixing.draw_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text decoded from them."""
+    bound_batches(spark)
     tokenizer = bpe.tokenizer_path()
     return bpe.digest_tokens(bpe.encode_texts(docs, tokenizer), tokenizer, keep_ids=True)
 
