@@ -4,7 +4,7 @@ from stockcost.functions.columns import (
     money2,
     null_safe_differs,
     ratio6,
-    to_cost6,
+    stock_value,
 )
 
-__all__ = ["money2", "null_safe_differs", "ratio6", "to_cost6"]
+__all__ = ["money2", "null_safe_differs", "ratio6", "stock_value"]

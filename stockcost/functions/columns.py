@@ -9,18 +9,19 @@ from stockcost.schema import RESULT_COST
 
 
 def ratio6(value: Column, quantity: Column) -> Column:
-    """``value / quantity`` as ``decimal(38,6)``, rounded half-up.
+    """``value / quantity`` as ``decimal(38,6)``, rounded half-up once.
 
-    Spark's decimal division already returns scale 6 rounded half-up for the
-    ledger's operand types; the cast pins the result type.  NULL when the
-    quantity is 0, so callers decide how a zero denominator is reported.
+    Values have at most 4 decimal places and quantities 2.  Spark derives the
+    scale of a quotient from its operands' types; these two give exactly 6, so
+    no second rounding follows.  NULL when the quantity is 0, so callers decide
+    how a zero denominator is reported.
     """
-    return F.when(quantity != 0, (value / quantity).cast(RESULT_COST))
+    return F.when(quantity != 0, (value.cast("decimal(38,4)") / quantity.cast("decimal(38,2)")).cast(RESULT_COST))
 
 
-def to_cost6(col: Column) -> Column:
-    """Round a decimal half-up to 6 places as ``decimal(38,6)``."""
-    return F.round(col, 6).cast(RESULT_COST)
+def stock_value(quantity: Column, cost: Column) -> Column:
+    """``quantity * cost`` with all 8 decimal places, for a quantity of type ``decimal(12,2)``."""
+    return quantity * cost.cast("decimal(24,6)")
 
 
 def money2(col: Column) -> Column:

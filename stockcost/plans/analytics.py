@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockcost.functions.columns import money2, null_safe_differs, ratio6
+from stockcost.functions.columns import money2, null_safe_differs, ratio6, stock_value
 from stockcost.operators.clean import purchase_lots
 from stockcost.operators.layers import TAKEN, VALUE, fifo_layers, index_lots, lot_positions
 from stockcost.plans.costing import all_count_costs, count_requests_of
@@ -218,7 +218,7 @@ def top_value_items(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     c = count_costs(spark, path).where(F.col("fifo_cost").isNotNull())
     w = Window.partitionBy("unit_id", "business_date").orderBy(F.desc("stock_value"), F.asc("item_id"))
     return (
-        c.select("unit_id", "business_date", "item_id", money2(F.col("quantity") * F.col("fifo_cost")).alias("stock_value"))
+        c.select("unit_id", "business_date", "item_id", money2(stock_value(F.col("quantity"), F.col("fifo_cost"))).alias("stock_value"))
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("unit_id", "business_date", F.col("rank").cast("int").alias("rank"), "item_id", "stock_value")
@@ -233,7 +233,7 @@ def stock_valuation_by_count(spark: SparkSession, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("items_counted"),
         F.count("fifo_cost").alias("items_costed"),
         F.sum("quantity").cast(TAKEN).alias("total_quantity"),
-        money2(F.coalesce(F.sum(F.when(costed, F.col("quantity") * F.col("fifo_cost"))), F.lit(0))).alias("stock_value"),
+        money2(F.coalesce(F.sum(F.when(costed, stock_value(F.col("quantity"), F.col("fifo_cost")))), F.lit(0))).alias("stock_value"),
         F.coalesce(F.sum(F.when(~costed, F.col("quantity"))), F.lit(0)).cast(TAKEN).alias("uncosted_quantity"),
     )
 

@@ -31,18 +31,19 @@ def monthly_unit_cost(lots: DataFrame) -> DataFrame:
 
 
 def forecast_costs(monthly: DataFrame, alpha: float = 0.5, through: str | None = None) -> DataFrame:
-    """Exponentially weighted forecast of the month after each series' last
-    month (or after ``through``, using only months up to it).
+    """Exponentially weighted forecast of the month after the last month of all
+    series (or after ``through``, using only months up to it).
 
     Weight of a month ``k`` months before the last observed one is
     ``(1 - alpha) ** k``."""
     if through is not None:
         monthly = monthly.where(F.col("month") <= F.lit(through).cast("date"))
+    last_month = monthly.agg(F.max("month")).first()[0]
     w = Window.partitionBy("unit_id", "item_id")
     age = F.months_between(F.max("month").over(w), F.col("month"))
     weighted = monthly.withColumn("_w", F.pow(F.lit(1.0 - alpha), age))
     return weighted.groupBy("unit_id", "item_id").agg(
-        F.add_months(F.max("month"), 1).alias("forecast_month"),
+        F.add_months(F.lit(last_month).cast("date"), 1).alias("forecast_month"),
         (F.sum(F.col("_w") * F.col("avg_cost").cast("double")) / F.sum("_w")).alias("forecast_cost"),
         F.count(F.lit(1)).alias("months_observed"),
         F.max_by("avg_cost", "month").alias("last_month_cost"),
@@ -62,28 +63,38 @@ def purchase_cost_forecast(spark: SparkSession, path: str, alpha: float = 0.5) -
     )
 
 
+def robust_scores(df: DataFrame, key: list[str], column: str, name: str) -> DataFrame:
+    """Add how far ``column`` is from its median within ``key``, in standard deviations.
+
+    The spread is estimated from the median deviation, or from the mean one where
+    most values are equal; it is 0 only if all are, and so is the score."""
+    medians = df.groupBy(*key).agg(F.median(column).alias("_med"))
+    off = df.join(medians, key).withColumn("_off", F.col(column) - F.col("_med"))
+    spread = off.groupBy(*key).agg(F.median(F.abs("_off")).alias("_mad"), F.avg(F.abs("_off")).alias("_mean"))
+    scale = F.when(F.col("_mad") > 0, F.col("_mad") / 0.6745).when(F.col("_mean") > 0, F.col("_mean") * 1.2533)
+    return off.join(spread, key).withColumn(name, F.coalesce(F.col("_off") / scale, F.lit(0.0))).drop("_med", "_off", "_mad", "_mean")
+
+
 def count_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Score each stock count (that has an earlier one) by how unusual its
-    implied consumption is for the unit and item: a robust z-score against the
-    median and median absolute deviation of the item's consumption at the unit.
-    Counts that exceed what was on hand plus purchases (negative consumption)
-    are flagged too."""
-    c = implied_consumption(spark, path).withColumn("_c", F.col("consumed").cast("double"))
+    """Score every stock count by how unusual it is for the unit and item.
+
+    A count with an earlier one is scored by its implied consumption against the
+    item's usual consumption at the unit, the first count by its quantity against
+    the item's other counts there.  Counts that exceed what was on hand plus
+    purchases (negative consumption) are flagged too."""
     key = ["unit_id", "item_id"]
-    med = c.groupBy(*key).agg(F.median("_c").alias("_med"))
-    dev = c.join(med, key).withColumn("_dev", F.abs(F.col("_c") - F.col("_med")))
-    mad = dev.groupBy(*key).agg(F.median("_dev").alias("_mad"))
-    scored = dev.join(mad, key).withColumn(
-        "score",
-        F.when(F.col("_mad") > 0, F.lit(0.6745) * (F.col("_c") - F.col("_med")) / F.col("_mad")).otherwise(F.lit(0.0)),
-    )
+    count_key = [*key, "business_date"]
+    used = implied_consumption(spark, path).withColumn("_c", F.col("consumed").cast("double"))
+    used = robust_scores(used, key, "_c", "_used_score").select(*count_key, (F.col("prev_quantity") + F.col("purchased")).alias("available"), "consumed", "_used_score")
+    counts = read_ledger(spark, path).inventory.select(*count_key, "quantity").withColumn("_q", F.col("quantity").cast("double"))
+    scored = robust_scores(counts, key, "_q", "_count_score").join(used, count_key, "left")
     return scored.select(
         "unit_id",
         "business_date",
         "item_id",
         "quantity",
-        (F.col("prev_quantity") + F.col("purchased")).alias("available"),
+        "available",
         "consumed",
-        F.round("score", 6).alias("score"),
-        (F.col("consumed") < 0).alias("exceeds_available"),
+        F.round(F.coalesce("_used_score", "_count_score"), 6).alias("score"),
+        F.coalesce(F.col("consumed") < 0, F.lit(False)).alias("exceeds_available"),
     )

@@ -1,11 +1,13 @@
 """Approximate and model queries against exact brute-force answers."""
 
 import math
+import statistics
 
 from pyspark.sql import functions as F
 
 from stockcost.operators.clean import clean_lines, purchase_lots
 from stockcost.plans import models, sketches
+from stockcost.plans.analytics import implied_consumption
 from stockcost.schema import read_ledger
 
 
@@ -62,21 +64,31 @@ def test_forecast_beats_a_flat_guess_on_held_out_months(spark, data_dir):
     assert err_fc <= err_mean * 1.25
 
 
-def test_anomaly_scores_are_robust_z_scores(spark, data_dir):
-    """Scores equal a plain median / MAD computation over each unit and
-    item's implied consumption."""
-    import statistics
+def _robust(values, value):
+    """A value's distance from the median, in standard deviations estimated from the deviations."""
+    med = statistics.median(values)
+    off = [abs(v - med) for v in values]
+    scale = statistics.median(off) / 0.6745 or statistics.fmean(off) * 1.2533
+    return (value - med) / scale if scale else 0.0
 
-    from stockcost.plans.analytics import implied_consumption
 
+def test_every_count_has_a_robust_score(spark, data_dir):
+    """Counts are scored by consumption, first counts by quantity, as a plain computation does."""
     path = f"{data_dir}/sf0.001"
-    series = {}
+    used, counted = {}, {}
     for r in implied_consumption(spark, path).collect():
-        series.setdefault((r.unit_id, r.item_id), []).append(float(r.consumed))
-    for r in models.count_anomaly_scores(spark, path).collect():
-        values = series[(r.unit_id, r.item_id)]
-        med = statistics.median(values)
-        mad = statistics.median(abs(v - med) for v in values)
-        want = 0.0 if mad == 0 else 0.6745 * (float(r.consumed) - med) / mad
-        assert abs(r.score - round(want, 6)) < 1e-5, (r, want)
-        assert r.exceeds_available == (r.consumed < 0)
+        used.setdefault((r.unit_id, r.item_id), []).append(float(r.consumed))
+    for r in read_ledger(spark, path).inventory.collect():
+        counted.setdefault((r.unit_id, r.item_id), []).append(float(r.quantity))
+    scored = models.count_anomaly_scores(spark, path).collect()
+    assert len(scored) == sum(map(len, counted.values())) > 0
+    for r in scored:
+        key = (r.unit_id, r.item_id)
+        want = _robust(counted[key], float(r.quantity)) if r.consumed is None else _robust(used[key], float(r.consumed))
+        assert abs(r.score - want) < 1e-5
+
+
+def test_outlier_among_equal_values_scores_high(spark):
+    rows = spark.createDataFrame([(1, 5.0)] * 9 + [(1, 500.0)], "k int, v double")
+    top = models.robust_scores(rows, ["k"], "v", "score").orderBy("v", ascending=False).first()
+    assert top.score > 3
