@@ -25,7 +25,7 @@ _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 # Texts are handled in runs of about this many bytes, which bounds memory and fits caches.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 class Words(NamedTuple):
