@@ -43,7 +43,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text decoded from them."""
     bound_batches(spark)
     tokenizer = bpe.tokenizer_path()
-    return bpe.digest_tokens(bpe.encode_texts(docs, tokenizer), tokenizer, keep_ids=True)
+    # Stored in between, so that each task needs one Python worker, not one to encode and one to decode.
+    tokens = store(bpe.encode_texts(docs, tokenizer), "tokens")
+    return bpe.digest_tokens(tokens, tokenizer, keep_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
