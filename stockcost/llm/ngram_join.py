@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 
 from stockcost.llm.graph import components, join_groups
 from stockcost.llm.words import combine, hash_words, mix, runs
-from stockcost.session import store
+from stockcost.session import discard, store
 
 LEAST_BITS = 512
 BLOCK = 1024
@@ -191,15 +191,16 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list in different components that sizes and bitmaps leave possible."""
-    rows = lists.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Leaders have been compared with their whole lists already.
+    rows = lists.where("id > leader").select("token", "id").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # Lists with the same members, as a shared passage leaves them, are read once.
-    mixed = mixed.where("low < high and members > 2").groupBy("low", "high", "members", "who").agg(F.min("token").alias("token")).select("token")
+    mixed = mixed.where("low < high").groupBy("low", "high", "members", "who").agg(F.min("token").alias("token")).select("token")
     rows = rows.join(mixed, "token", "left_semi").join(sets.select("id", "n", "bits"), "id")
 
     def compare(members: pa.Table) -> Iterator[pa.RecordBatch]:
         members = members.sort_by([("n", "ascending"), ("id", "ascending")])
-        ids, n, part, leader = (members[c].to_numpy() for c in ("id", "n", "component", "leader"))
+        ids, n, part = (members[c].to_numpy() for c in ("id", "n", "component"))
         bits = Bitmaps(members["bits"])
         for i in range(0, len(ids), BLOCK):
             a = slice(i, i + BLOCK)
@@ -207,7 +208,7 @@ def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, perce
                 b = slice(j, j + BLOCK)
                 if 100 * n[a][-1] < percent * n[b][0]:
                     break  # every later block holds still larger sets
-                open_pairs = (part[a][:, None] != part[b][None, :]) & (100 * n[a][:, None] >= percent * n[b][None, :]) & (ids[a] != leader[a])[:, None] & (ids[b] != leader[b])[None, :]
+                open_pairs = (part[a][:, None] != part[b][None, :]) & (100 * n[a][:, None] >= percent * n[b][None, :])
                 if i == j:
                     open_pairs = np.triu(open_pairs, 1)
                 x, y = np.nonzero(open_pairs)
@@ -235,6 +236,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = store(verify(with_leader, sets, percent), "links")
     parts = components(links)
     links = links.unionByName(verify(across_components(lists, sets, parts, percent), sets, percent))
+    discard(lists)
     parts = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return sets.select("id", F.col("n").alias("n_shingles")).join(parts.withColumnRenamed("node", "id"), "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
