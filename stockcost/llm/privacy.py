@@ -110,7 +110,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text", l
     together = pairs.join(often, "entity").select("id", "entity", "entity_lines", F.explode("terms").alias("term")).where("term != '' and not contains(term, lower(entity))")
     together = together.groupBy("entity", "entity_lines", "term").agg(F.countDistinct("id").alias("both")).where(F.col("both") >= least_lines)
     together = store(together, "entity_terms")
-    candidates = together.select("term").distinct()
+    # Stored, so that its size is known when the join is planned and the words need no shuffle where it is small.
+    candidates = store(together.select("term").distinct(), "candidate_terms")
     all_lines = docs.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line"))
     words = all_lines.select(F.xxhash64("line").alias("id"), F.explode(F.split(F.lower("line"), _BREAK)).alias("term"))
     spread = words.join(candidates, "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("id", 0.02).alias("term_lines"))
