@@ -36,6 +36,8 @@ from stockcost.llm.graph import components, join_groups
 from stockcost.llm.words import combine, hash_words, mix, runs
 from stockcost.session import discard, store
 
+# A bitmap has at least half as many bits as its set has items: unrelated sets then differ in more
+# bits than sets that link may.
 LEAST_BITS = 512
 BLOCK = 1024
 # Stored hashes keep 40 bits, enough to compare two sets without chance matches.
@@ -68,7 +70,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> Dat
                     n.append(len(found))
                     same.append(np.array([found.sum(), mix(found).sum()], dtype=np.uint64).tobytes())
                     items.append(pack(found))
-                    size = max(LEAST_BITS, 1 << len(found).bit_length())
+                    size = max(LEAST_BITS, (1 << len(found).bit_length()) // 2)
                     parity = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
                     bits.append(np.packbits(parity.astype(np.uint8)).tobytes())
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(begin, end - begin), pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(items, pa.binary()), pa.array(bits, pa.binary())], ["id", "n", "same", "items", "bits"])
