@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+# Lets Spark delete a query's shuffle files when the query ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders that this process made, with the session that can delete them.
 _made: list[tuple[SparkSession, str]] = []
 
@@ -65,10 +69,26 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     _made.append((spark, path))
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_last(spark: SparkSession, make: Callable[[], DataFrame], name: str = "table") -> DataFrame:
+    """Store the table that ``make`` returns and delete those that it stored on the way."""
+    shared_dir(spark)  # where this makes a folder, it is not one of those to delete
+    before = list(_made)
+    table = store(make(), name)
+    for made in [m for m in _made[:-1] if m not in before]:
+        _made.remove(made)
+        _delete(*made)
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the files behind tables that :func:`store` returned, once nothing reads them any more."""
     for df in tables:
