@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from stockcost.llm.words import hash_words, runs
-from stockcost.session import store
+from stockcost.session import discard, store
 
 TOPICS = 8
 TOPIC_BUCKETS = 512
@@ -208,5 +208,6 @@ def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     names = [f"c{i}" for i in range(len(docs.columns))]
     name = dict(zip(docs.columns, names))
     rows = docs.toDF(*names).withColumns({"text": F.col(name[text_col]), "source": category(name[source_col]), "lang": category(name[lang_col])})
-    mix, _ = fit_mix(rows, name[id_col], keep)
+    mix, described = fit_mix(rows, name[id_col], keep)
+    discard(described)
     return mix.plan(rows, name[id_col]).where("sampled").select(*names).toDF(*docs.columns)

@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 
 from stockcost.llm.graph import components, join_groups
 from stockcost.llm.words import combine, hash_words, mix, runs
-from stockcost.session import discard, store
+from stockcost.session import discard, store, store_last
 
 # A bitmap has at least half as many bits as its set has items: unrelated sets then differ in more
 # bits than sets that link may.
@@ -245,8 +245,12 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each component; all columns unchanged."""
-    found = link_components(docs, id_col, text_col, width, percent)
-    dropped = store(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "similar_documents")
+
+    def similar() -> DataFrame:
+        found = link_components(docs, id_col, text_col, width, percent)
+        return found.where(F.col(id_col) != F.col("component_id")).select(id_col)
+
+    dropped = store_last(docs.sparkSession, similar, "similar_documents")
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
 
 
