@@ -19,6 +19,15 @@ def ratio6(value: Column, quantity: Column) -> Column:
     return F.when(quantity != 0, (value.cast("decimal(38,4)") / quantity.cast("decimal(38,2)")).cast(RESULT_COST))
 
 
+def average_with(value: Column, quantity: Column, more: Column, cost: Column) -> Column:
+    """Average cost of ``quantity`` worth ``value`` and ``more`` at ``cost``, rounded half-up once to 6 places.
+
+    The operands' types keep all 8 decimal places of the sum and give the quotient exactly 6."""
+    total = value.cast("decimal(28,4)") + more.cast("decimal(13,2)") * cost.cast("decimal(18,6)")
+    both = (quantity + more).cast("decimal(38,2)")
+    return F.when(both != 0, (total.cast("decimal(38,8)") / both).cast(RESULT_COST))
+
+
 def stock_value(quantity: Column, cost: Column) -> Column:
     """``quantity * cost`` with all 8 decimal places, for a quantity of type ``decimal(12,2)``."""
     return quantity * cost.cast("decimal(24,6)")

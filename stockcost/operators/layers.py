@@ -64,13 +64,19 @@ class LotIndex:
     same_day: str
 
 
-def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, keep: bool = True) -> LotIndex:
+def index_lots(
+    lots: DataFrame, same_day: str = "desc", split_chars: int = 2, keep: bool = True, wanted: DataFrame | None = None
+) -> LotIndex:
     """Rank lots for FIFO.  ``same_day`` orders lots of one business day in the
     newest-first walk: ``"desc"`` (line id descending, the default) or ``"asc"``.
 
     The ranked lots and chunk table feed several lookups and joins; with
     ``keep`` they are computed once (see ``stockcost.session.store``)
-    instead of once per consumer."""
+    instead of once per consumer.
+
+    ``wanted`` has the items, or units and items, to index.  It restricts the
+    chunk totals, and the join on the chunk key then restricts the lots, so
+    the lots of one item are never gathered by item."""
     if same_day not in ("desc", "asc"):
         raise ValueError("same_day must be 'desc' or 'asc'")
     # Oldest-first order is the reverse of the newest-first walk.
@@ -85,6 +91,8 @@ def index_lots(lots: DataFrame, same_day: str = "desc", split_chars: int = 2, ke
         F.sum(F.col("quantity") * F.col("cost")).alias("_cv"),
         F.count(F.lit(1)).alias("_cn"),
     )
+    if wanted is not None:
+        totals = totals.join(wanted, wanted.columns, "left_semi")
     by_key = Window.partitionBy(*KEY).orderBy(F.col("business_date"), pfx_order)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcost.functions.columns import money2, null_safe_differs, ratio6, stock_value
 from stockcost.operators.clean import purchase_lots
 from stockcost.operators.layers import TAKEN, VALUE, fifo_layers, index_lots, lot_positions
+from stockcost.operators.valuation import cost_counts
 from stockcost.plans.costing import all_count_costs, count_requests_of
 from stockcost.schema import RESULT_COST, read_ledger
 
@@ -125,10 +126,8 @@ def daily_purchase_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def monthly_item_cost(spark: SparkSession, path: str) -> DataFrame:
-    """Quantity-weighted average purchase unit cost per item and calendar
-    month, across units; only lots with a positive quantity."""
-    lots = purchase_lots(read_ledger(spark, path)).where(F.col("quantity") > 0)
+def monthly_averages(lots: DataFrame) -> DataFrame:
+    """Quantity-weighted average cost of lots per item and calendar month."""
     return (
         lots.groupBy("item_id", F.trunc("business_date", "month").alias("month"))
         .agg(
@@ -140,43 +139,26 @@ def monthly_item_cost(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _consumption(spark: SparkSession, path: str) -> DataFrame:
-    """Counts with an earlier count and the lots in between.
+def monthly_item_cost(spark: SparkSession, path: str) -> DataFrame:
+    """Quantity-weighted average purchase unit cost per item and calendar
+    month, across units; only lots with a positive quantity."""
+    return monthly_averages(purchase_lots(read_ledger(spark, path)).where(F.col("quantity") > 0))
 
-    Lots dated on or after the previous count and before this one are the
-    difference of two running totals, so no count is joined to its lots."""
-    ledger = read_ledger(spark, path)
-    index = index_lots(purchase_lots(ledger))
-    requests = count_requests_of(ledger.inventory).where(F.col("prev_date").isNotNull())
-    at_count = lot_positions(index, requests).select(
-        "unit_id", "item_id", "count_date", "prev_date", "prev_quantity", "base_quantity", "_total", "_value"
-    )
-    at_prev = lot_positions(
-        index, requests.select("unit_id", "item_id", F.col("prev_date").alias("count_date")).distinct()
-    ).select(
-        "unit_id",
-        "item_id",
-        F.col("count_date").alias("prev_date"),
-        F.col("_total").alias("_total0"),
-        F.col("_value").alias("_value0"),
-    )
-    return at_count.join(at_prev, ["unit_id", "item_id", "prev_date"]).select(
-        "unit_id",
-        F.col("count_date").alias("business_date"),
-        "item_id",
-        "prev_date",
-        "prev_quantity",
-        (F.col("_total") - F.col("_total0")).cast(TAKEN).alias("purchased"),
-        (F.col("_value") - F.col("_value0")).cast(VALUE).alias("purchased_value"),
-        F.col("base_quantity").alias("quantity"),
-    )
+
+def since_previous(total: str) -> Column:
+    """What a running total over the lots before each count gained since the
+    previous count of the unit and item; no count is joined to its lots."""
+    counts = Window.partitionBy("unit_id", "item_id").orderBy("count_date")
+    return F.col(total) - F.coalesce(F.lag(total).over(counts), F.lit(0))
 
 
 def implied_consumption(spark: SparkSession, path: str) -> DataFrame:
     """Quantity used between consecutive counts: previous count plus purchases
     in between minus the current count (negative when stock appeared)."""
-    c = _consumption(spark, path)
-    return c.select(
+    ledger = read_ledger(spark, path)
+    counts = lot_positions(index_lots(purchase_lots(ledger)), count_requests_of(ledger.inventory))
+    counts = counts.withColumn("purchased", since_previous("_total").cast(TAKEN)).where(F.col("prev_date").isNotNull())
+    return _as_counts(counts).select(
         *COUNT_KEY,
         "prev_date",
         "prev_quantity",
@@ -189,15 +171,14 @@ def implied_consumption(spark: SparkSession, path: str) -> DataFrame:
 def consumption_cost(spark: SparkSession, path: str) -> DataFrame:
     """Cost of goods used between consecutive counts: opening stock value plus
     purchases minus closing stock value, at the counts' FIFO costs."""
-    c = _consumption(spark, path)
-    costs = count_costs(spark, path).select(*COUNT_KEY, "fifo_cost")
-    prev = costs.select(
-        "unit_id", F.col("business_date").alias("prev_date"), "item_id", F.col("fifo_cost").alias("_open_cost")
-    )
+    ledger = read_ledger(spark, path)
+    requests = count_requests_of(ledger.inventory)
+    costs = cost_counts(index_lots(purchase_lots(ledger)), requests, on_error="null", keep=["_value"])
+    counts = Window.partitionBy("unit_id", "item_id").orderBy("count_date")
+    costs = costs.withColumns({"purchased_value": since_previous("_value").cast(VALUE), "_open_cost": F.lag("fifo_cost").over(counts)})
     return (
-        c.join(costs, COUNT_KEY)
-        .join(prev, ["unit_id", "prev_date", "item_id"])
-        .where(F.col("fifo_cost").isNotNull() & F.col("_open_cost").isNotNull())
+        _as_counts(costs)
+        .where(F.col("prev_date").isNotNull() & F.col("fifo_cost").isNotNull() & F.col("_open_cost").isNotNull())
         .select(
             *COUNT_KEY,
             (F.col("prev_quantity") * F.col("_open_cost")).cast(RESULT_COST).alias("opening_value"),
@@ -238,23 +219,27 @@ def stock_valuation_by_count(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _costs_by_both_rules(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Every count's cost under the costing query's rule and under the written method, from one lot index."""
+    ledger = read_ledger(spark, path)
+    index = index_lots(purchase_lots(ledger))
+    return tuple(_as_counts(all_count_costs(ledger, rule=rule, index=index)) for rule in ("ledger", "period"))
+
+
 def cost_method_summary(spark: SparkSession, path: str) -> DataFrame:
     """How many counted items each costing branch handled, per unit, count
     date and rule."""
-    both = count_costs(spark, path, "ledger").withColumn("rule", F.lit("ledger")).unionByName(
-        count_costs(spark, path, "period").withColumn("rule", F.lit("period"))
-    )
+    ledger, period = _costs_by_both_rules(spark, path)
+    both = ledger.withColumn("rule", F.lit("ledger")).unionByName(period.withColumn("rule", F.lit("period")))
     return both.groupBy("unit_id", "business_date", "rule", "method").agg(F.count(F.lit(1)).alias("items"))
 
 
 def rule_differences(spark: SparkSession, path: str) -> DataFrame:
     """Counted items whose FIFO cost differs between the costing query's rule
     and the written method."""
-    ledger = count_costs(spark, path, "ledger").select(
-        *COUNT_KEY, F.col("fifo_cost").alias("ledger_cost"), F.col("method").alias("ledger_method")
-    )
-    period = count_costs(spark, path, "period").select(
-        *COUNT_KEY, F.col("fifo_cost").alias("period_cost"), F.col("method").alias("period_method")
+    ledger, period = (
+        costs.select(*COUNT_KEY, F.col("fifo_cost").alias(f"{rule}_cost"), F.col("method").alias(f"{rule}_method"))
+        for rule, costs in zip(("ledger", "period"), _costs_by_both_rules(spark, path))
     )
     return ledger.join(period, COUNT_KEY).where(null_safe_differs(F.col("ledger_cost"), F.col("period_cost")))
 

@@ -56,19 +56,17 @@ def cost_work_list(
 
     One row per work-list row, repeats kept; NULL and unknown ids give a NULL
     cost with method ``no_purchase``.  Only the unit's lots before the date
-    and of listed items are indexed: the unit and date filters reach the
-    header scan, and the item restriction is a semi-join against the small
-    work list."""
+    and of listed items are indexed; the unit and date filters reach the
+    header scan."""
     d = _date(count_date)
     if lots is None:
         lots = purchase_lots(ledger, (F.col("unit_id") == unit_id) & (F.col("business_date") < d))
     else:
         lots = lots.where((F.col("unit_id") == unit_id) & (F.col("business_date") < d))
     items = work_items.where(F.col("item_id").isNotNull()).select("item_id").distinct()
-    lots = lots.join(items, "item_id", "left_semi")
     inventory = ledger.inventory.where((F.col("unit_id") == unit_id) & (F.col("business_date") <= d))
     requests = with_counts(items.select(F.lit(unit_id).alias("unit_id"), "item_id", d.alias("count_date")), inventory)
-    costs = cost_counts(index_lots(lots), requests, rule=rule, on_error=on_error).select("item_id", "fifo_cost", "method")
+    costs = cost_counts(index_lots(lots, wanted=items), requests, rule=rule, on_error=on_error).select("item_id", "fifo_cost", "method")
     return work_items.select("item_id").join(costs, "item_id", "left").select(
         "item_id",
         F.col("fifo_cost").cast(RESULT_COST).alias("fifo_cost"),
@@ -133,8 +131,8 @@ def cost_request_table(ledger: Ledger, requests: DataFrame, *, rule: str = "ledg
     Repeated questions are answered once and joined back, so equal requests
     get equal answers and the answer never depends on the other requests."""
     asked = requests.where(F.col("item_id").isNotNull()).select(*REQ_KEY).distinct()
-    lots = purchase_lots(ledger).join(asked.select("unit_id", "item_id").distinct(), ["unit_id", "item_id"], "left_semi")
-    costs = cost_counts(index_lots(lots), with_counts(asked, ledger.inventory), rule=rule, on_error=on_error)
+    index = index_lots(purchase_lots(ledger), wanted=asked.select("unit_id", "item_id").distinct())
+    costs = cost_counts(index, with_counts(asked, ledger.inventory), rule=rule, on_error=on_error)
     return requests.join(costs.select(*REQ_KEY, "fifo_cost", "method"), REQ_KEY, "left").select(
         "request_id",
         "unit_id",
@@ -207,15 +205,15 @@ def fifo_cost_all_units(
     work_items = read_table(spark, path, "work_items")
     d = _date(count_date)
     items = work_items.where(F.col("item_id").isNotNull()).select("item_id").distinct()
-    lots = purchase_lots(ledger, F.col("business_date") < d).join(items, "item_id", "left_semi")
+    index = index_lots(purchase_lots(ledger, F.col("business_date") < d), wanted=items)
     inventory = ledger.inventory.where(F.col("business_date") <= d)
     pairs = (
-        lots.select("unit_id", "item_id")
+        index.chunks.select("unit_id", "item_id")
         .unionByName(inventory.join(items, "item_id", "left_semi").select("unit_id", "item_id"))
         .distinct()
     )
     requests = with_counts(pairs.withColumn("count_date", d), inventory)
-    costs = cost_counts(index_lots(lots), requests, on_error=on_error).select("unit_id", "item_id", "fifo_cost", "method")
+    costs = cost_counts(index, requests, on_error=on_error).select("unit_id", "item_id", "fifo_cost", "method")
     units = ledger.header.select("unit_id").unionByName(ledger.inventory.select("unit_id"))
     # The answer has one row per unit and work-list row.  The distinct unit
     # ids (one per stocking unit, not per row of data) arrive as one scalar

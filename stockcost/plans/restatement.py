@@ -18,7 +18,7 @@ candidate is tested against the missing lots of its own count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcost.functions.columns import null_safe_differs
@@ -89,19 +89,15 @@ def restatement_after_late_documents(spark: SparkSession, path: str) -> DataFram
         .join(lots, [*KEY, "_lot_date", "_pfx"])
         .join(missing.select(*REQ, F.col("_miss_line").alias("line_id")), [*REQ, "line_id"], "left_anti")
     )
-    # Quantity of this count's missing lots newer than each candidate.
-    newer = (
-        cand.select(*REQ, "line_id", "_r")
-        .join(missing, REQ)
-        .where(F.col("_miss_r") > F.col("_r"))
-        .groupBy(*REQ, "line_id")
-        .agg(F.sum("_miss_q").alias("_x_after"))
-    )
-    before = (F.col("_total") - F.col("_s") - F.coalesce(F.col("_x_after"), F.lit(0))).cast(RUN)
+    # Quantity of this count's missing lots newer than each candidate: one
+    # running sum over both, newest first.
+    newest_first = Window.partitionBy(*REQ).orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gone = missing.select(*REQ, F.col("_miss_r").alias("_r"), "_miss_q")
+    both = cand.unionByName(gone, allowMissingColumns=True)
+    newer = F.coalesce(F.sum("_miss_q").over(newest_first), F.lit(0))
     layers = (
-        cand.join(newer, [*REQ, "line_id"], "left")
-        .withColumn("_before", before)
-        .where(F.col("_before") < F.col("base_quantity"))
+        both.withColumn("_before", (F.col("_total") - F.col("_s") - newer).cast(RUN))
+        .where(F.col("line_id").isNotNull() & (F.col("_before") < F.col("base_quantity")))
         .withColumn("taken", F.least(F.col("quantity"), F.col("base_quantity") - F.col("_before")).cast(TAKEN))
     )
     sums = layers.groupBy(*REQ).agg(

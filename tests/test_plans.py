@@ -39,3 +39,24 @@ def test_unit_and_date_filters_reach_the_scan(spark, data_dir):
     assert scans and "EqualTo(unit_id,1)" in scans[0] and "LessThan(business_date" in scans[0]
     # Only the needed columns are read from the lines.
     assert any("ReadSchema: struct<line_id:string,header_id:string,item_id:int,quantity:decimal(12,2),cost:decimal(8,2)>" in line for line in plan.splitlines())
+
+
+def test_wanted_items_never_gather_lots_by_item(spark, data_dir):
+    """With joins that can't broadcast, every exchange of lots is on the whole chunk key or on ids."""
+    ledger = read_ledger(spark, f"{data_dir}/sf0.001")
+    wanted = ledger.inventory.select("unit_id", "item_id").distinct()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = index_lots(purchase_lots(ledger), keep=False, wanted=wanted).ranked._jdf.queryExecution().executedPlan()
+        tree = plan.toString().splitlines()
+    finally:
+        spark.conf.set(setting, before)
+    joins = [line for line in tree if "SortMergeJoin" in line and "LeftSemi" not in line]
+    assert any("_pfx" in line for line in joins)
+    semi = next(i for i, line in enumerate(tree) if "LeftSemi" in line)
+    # What the semi-join reads are chunk totals, grouped after an exchange on the chunk key.
+    assert next(line for line in tree[semi + 1 :] if "Aggregate" in line).count("_pfx")
+    exchanges = [line for line in tree[semi:] if "Exchange hashpartitioning" in line]
+    assert "unit_id" in exchanges[0] and "_pfx" in exchanges[1]
