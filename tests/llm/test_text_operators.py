@@ -155,6 +155,20 @@ def test_edited_passage_is_found_whole(spark):
     assert [(r.doc_id, r.source_id, r.begin_word, r.end_word, r.source_begin, r.source_end) for r in found] == [(2, 1, 0, 88, 50, 140)]
 
 
+def test_every_passage_of_two_texts_is_found(spark):
+    """Made-up texts: a second shared passage far behind the first, and a long insertion into a copy."""
+    first, second, whole = prose(10, 100), prose(11, 60), prose(12, 2000).split()
+    rows = [
+        (1, " ".join([first, prose(13, 200), second])),
+        (2, " ".join([first, prose(14, 200), second])),
+        (3, " ".join(whole)),
+        (4, " ".join([*whole[:1000], prose(15, 150), *whole[1000:]])),
+    ]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.begin_word, r.end_word, r.source_begin, r.source_end) for r in found) == [
+        (2, 1, 0, 100, 0, 100), (2, 1, 300, 360, 300, 360), (4, 3, 0, 1000, 0, 1000), (4, 3, 1150, 2150, 1000, 2000)]
+
+
 def test_empty_tables(nothing):
     path = bpe.tokenizer_path()
     assert exact_dedup.label_copies(nothing).count() == 0
