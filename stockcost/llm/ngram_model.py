@@ -1,11 +1,14 @@
 """N-gram language model in an Elias-Fano trie, and scores of whole texts.
 
-Unigram probabilities are exact for every word: counts plus one half over their
-sum, one share being left for unknown words.  Words with at least
-``WORD_SHARE`` of all training tokens, of which there are at most
-``1 / WORD_SHARE``, form the trie's first level.  The second level has every pair
-of them with at least ``PAIR_SHARE`` of all tokens.  So the model has a size bound
-whatever the size of the corpus, while its counts cover all of it.
+The model knows every word and every pair of neighbours of the training texts.  A
+pair's probability is its discounted share of its context, plus what the discount
+leaves times the word's own probability: counts plus one half over their sum, one
+share being left for unknown words.
+
+The frequent part of the model is a trie that every executor holds.  Its first level
+has the words with at least ``WORD_SHARE`` of all training tokens, its second the
+pairs of them with at least ``PAIR_SHARE``, so its size is bounded.  All other words
+and pairs stay in a table that grows with the corpus; texts are joined with it.
 
 The trie keeps pointers and successors as monotone sequences in Elias-Fano code
 and probabilities as 12-bit codes.  It is one file, which every executor maps into
@@ -22,8 +25,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcost.llm.words import hash_words, runs
-from stockcost.session import run_dir, store
+from stockcost.llm.words import hash_words, mix, runs
+from stockcost.session import discard, run_dir, store
 
 WORD_SHARE = 2.0**-20
 PAIR_SHARE = 2.0**-22
@@ -116,12 +119,12 @@ class Trie:
         return self.total + 0.5 * (self.distinct + 1)
 
     @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray) -> "Trie":
-        """``words`` sorted by hash; ``pairs`` sorted, as context number * len(words) + word number."""
+    def build(cls, words: np.ndarray, counts: np.ndarray, types: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray) -> "Trie":
+        """``words`` sorted by hash, with how many ``types`` of words follow each; ``pairs`` sorted, as context number * len(words) + word number."""
         n = max(len(words), 1)
         context, word = pairs // n, pairs % n
         kept = (pair_counts - DISCOUNT) / np.maximum(counts[context], 1)
-        backoff = np.maximum(1 - np.bincount(context, kept, minlength=len(words)), 1e-9)
+        backoff = DISCOUNT * types / np.maximum(counts, 1)
         whole = total + 0.5 * (distinct + 1)
         codes, book = quantise(np.log10(kept + backoff[context] * (counts[word] + 0.5) / whole))
         pointers = Monotone.encode(np.searchsorted(context, np.arange(len(words) + 1)), len(pairs) + 1)
@@ -189,8 +192,64 @@ def _count(texts: DataFrame, keys) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _tally(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some integer columns, and how often each occurs."""
+    key = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        key = mix(key + column.view(np.uint64))
+    _, at, n = np.unique(key, return_index=True, return_counts=True)
+    return [column[at] for column in columns], n
+
+
+def _count_pairs(texts: DataFrame, words) -> DataFrame:
+    """How often each word, ``key``, follows each other one, ``before``, both in the code of :func:`_coded`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _Words(words.value)
+        for batch in batches:
+            column, found = batch.column(0), []
+            for a, b in runs(column):
+                hashes, first = tokens(column.slice(a, b - a))
+                found.append(_coded(frequent, hashes, first)[1:])
+            if found:
+                (before, key), n = _tally(*map(np.concatenate, zip(*found)))
+                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(key), pa.array(n)], ["before", "key", "n"])
+
+    return texts.mapInArrow(count, "before long, key long, n long").groupBy("before", "key").agg(F.sum("n").alias("n"))
+
+
+def _gains(pairs: DataFrame, rare: DataFrame, frequent, whole: float) -> DataFrame:
+    """What each pair adds to the log10 probability of its word after a context that leaves it to the word's own.
+
+    Numbers of frequent words are looked up; those of rare ones are joined, which
+    never gathers many rows at one key."""
+    size = len(frequent.value[0])
+    is_rare = lambda name: ~F.col(name).between(0, size - 1)
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, types = frequent.value
+        for batch in batches:
+            before, key, n, followers, times = (batch.column(c).to_numpy() for c in ("before", "key", "n", "followers", "times"))
+            known, follows = (key >= 0) & (key < size), (before >= 0) & (before < size)
+            times, followers = times.copy(), followers.copy()
+            times[known], followers[follows] = counts[key[known]], types[before[follows]]
+            worth = np.log10(1 + (n - DISCOUNT) / (DISCOUNT * followers * (times + 0.5) / whole))
+            yield pa.RecordBatch.from_arrays([batch.column("before"), batch.column("key"), batch.column("n"), pa.array(worth)], ["before", "key", "n", "worth"])
+
+    none = F.lit(0).cast("long")
+    common = pairs.where(~is_rare("before") & ~is_rare("key")).select("before", "key", "n", none.alias("followers"), none.alias("times"))
+    # Where one of the two is frequent, the rare one stands in as the key of its join.
+    others = pairs.where(is_rare("before") | is_rare("key")).withColumns({
+        "left": F.when(is_rare("before"), F.col("before")).otherwise(F.col("key")), "right": F.when(is_rare("key"), F.col("key")).otherwise(F.col("before"))})
+    others = others.join(rare.select(F.col("key").alias("left"), F.col("types").alias("followers")), "left").join(rare.select(F.col("key").alias("right"), F.col("n").alias("times")), "right")
+    return common.unionByName(others.select(common.columns)).mapInArrow(gain, "before long, key long, n long, worth double")
+
+
 def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[str, DataFrame]:
-    """Learn from a table with one text column; returns the name of the trie's file on executors, and all word counts."""
+    """Learn from a table with one text column; returns the name of the trie's file on executors, and the table of the whole model.
+
+    The table has ``key`` and ``n`` of every word, where ``before`` is null and ``worth``
+    the word's back-off, and of every pair outside the trie, with what it is worth."""
     spark = texts.sparkSession
     counts = store(_count(texts, lambda hashes, first: hashes), "word_counts")
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
@@ -198,23 +257,28 @@ def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float =
     words = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     words, n = words[order], frequent["n"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast(words)
-
-    def pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        known = Trie.number(_Words(shared.value), hashes)
-        before = _contexts(known, first, int(np.searchsorted(shared.value, END)))
-        both = (known >= 0) & (before >= 0)
-        return before[both] * len(shared.value) + known[both]
-
-    found = _count(texts, pairs).where(F.col("n") >= total * pair_share).toArrow().sort_by("key")
-    trie = Trie.build(words, n, total, distinct, found["key"].to_numpy(), found["n"].to_numpy())
+    pairs = store(_count_pairs(texts, spark.sparkContext.broadcast(words)), "pair_counts")
+    followers = store(pairs.groupBy("before").agg(F.count(F.lit(1)).alias("types")), "followers")
+    numbered = followers.where(F.col("before").between(0, len(words) - 1)).toArrow()
+    types = np.zeros(len(words), dtype=np.int64)
+    types[numbered["before"].to_numpy()] = numbered["types"].to_numpy()
+    rare = counts.where(F.col("n") < total * word_share).join(followers.withColumnRenamed("before", "key"), "key")
+
+    in_trie = (F.col("n") >= total * pair_share) & F.col("before").between(0, len(words) - 1) & F.col("key").between(0, len(words) - 1)
+    found = pairs.where(in_trie).select((F.col("before") * len(words) + F.col("key")).alias("key"), "n").toArrow().sort_by("key")
+    trie = Trie.build(words, n, types, total, distinct, found["key"].to_numpy(), found["n"].to_numpy())
+    gains = _gains(pairs.where(~in_trie), rare, spark.sparkContext.broadcast((n, types)), trie.whole)
+    backoff = F.log10(DISCOUNT * F.col("types") / F.col("n"))
+    known = counts.join(followers.withColumnRenamed("before", "key"), "key", "left").select(F.lit(None).cast("long").alias("before"), "key", "n", backoff.alias("worth"))
+    model = store(known.unionByName(gains), "ngram_table")
+    discard(counts, pairs, followers)
     path = run_dir(spark, "ngram_trie")
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
     stream.write(trie.to_bytes())
     stream.close()
     spark.sparkContext.addFile(path)
-    return path.rsplit("/", 1)[-1], counts
+    return path.rsplit("/", 1)[-1], model
 
 
 class _Words:
@@ -224,37 +288,50 @@ class _Words:
         self.words = words
 
 
+def _coded(words: "Trie | _Words", hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each token or -1, the code of the token before it, and its own code: its number, or its hash where it has none."""
+    known = Trie.number(words, np.append(hashes, END))
+    code = np.where(known >= 0, known, np.append(hashes, END).view(np.int64))
+    return known[:-1], _contexts(code[:-1], first, code[-1]), code[:-1]
+
+
 def _contexts(known: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """The number of the token before each one; a text begins after an end."""
+    """The code of the token before each one; a text begins after an end."""
     before = np.empty_like(known)
     before[1:] = known[:-1]
     before[first[:-1]] = end
     return before
 
 
-def score_texts(docs: DataFrame, file: str, counts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def score_texts(docs: DataFrame, file: str, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: number of tokens and of known ones, the unigram ``base_score`` and the model's ``score``, in log10.
 
-    Frequent words are scored where they are.  The others are summed per text and
-    joined with their counts; none of them has more than a bounded share of all rows."""
+    Words and pairs of the trie are scored where they are.  The others are summed per
+    text and joined with the model's table; none that it holds has more than a bounded
+    share of the training tokens.  Every token is also the context of one, so a rare
+    word adds its back-off as often as it occurs."""
+
+    names = ["id", "row", "before", "key", "n", "known", "base", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie.open(SparkFiles.get(file))
-        end = int(trie.number(np.array([END]))[0])
-        single = np.log10((trie.counts + 0.5) / trie.whole)
+        # The last value is for words that have no number.
+        single, backoff = np.append(np.log10((trie.counts + 0.5) / trie.whole), 0.0), np.append(trie.backoff, 0.0)
         for batch in batches:
             column, rows = batch.column("text"), batch.column("row").to_numpy()
             for a, b in runs(column):
                 hashes, first = tokens(column.slice(a, b - a))
                 owner, n = np.repeat(np.arange(b - a), np.diff(first)), b - a
-                known = trie.number(hashes)
-                before = _contexts(known, first, end)
+                known, context, code = _coded(trie, hashes, first)
+                before = np.where((context >= 0) & (context < len(trie.words)), context, -1)
                 common = known >= 0
-                alone = np.where(common, single[known], 0.0)
-                value = alone + np.where(before >= 0, trie.backoff[before], 0.0)
+                alone = single[known]
+                value = alone + backoff[before]
                 both = np.flatnonzero(common & (before >= 0))
                 pair = trie.pair_scores(before[both], known[both])
                 value[both] = np.where(np.isnan(pair), value[both], pair)
+                apart = np.ones(len(hashes), dtype=bool)
+                apart[both[~np.isnan(pair)]] = False
                 sums = lambda x: np.bincount(owner, x, minlength=n)
                 rare = np.flatnonzero(~common)
                 order = rare[np.lexsort((hashes[rare], owner[rare]))]
@@ -267,28 +344,38 @@ def score_texts(docs: DataFrame, file: str, counts: DataFrame, id_col: str, text
                 yield pa.RecordBatch.from_arrays([
                     pa.concat_arrays([batch.column("id").slice(a, n), pa.nulls(len(start), batch.column("id").type)]),
                     pa.array(np.concatenate([rows[a:b], rows[a + owner[order[start]]]])),
+                    pa.nulls(n + len(start), pa.int64()),
                     pa.array(np.concatenate([np.zeros(n, dtype=np.int64), hashes[order[start]].view(np.int64)]), mask=np.arange(n + len(start)) < n),
                     pa.array(np.concatenate([np.diff(first), many])),
                     pa.array(np.concatenate([sums(common), none]).astype(np.int64)),
                     pa.array(np.concatenate([sums(alone), none])),
                     pa.array(np.concatenate([sums(value), none])),
-                ], ["id", "row", "key", "n", "known", "base", "score"])
+                ], names)
+                (text, context, code), times = _tally(owner[apart], context[apart], code[apart])
+                none = pa.array(np.zeros(len(times)))
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(times), batch.column("id").type), pa.array(rows[a + text]), pa.array(context), pa.array(code), pa.array(times), none.cast(pa.int64()), none, none], names)
 
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    parts = store(numbered.mapInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, row long, key long, n long, known long, base double, score double"), "text_scores")
-    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    rare = parts.where("key is not null").select("row", "key", F.col("n").alias("times")).join(counts, "key", "left")
-    worth = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
-    rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"), F.sum(worth).alias("rare_score"))
-    known = parts.where("key is null").join(rare, "row", "left")
+    parts = store(numbered.mapInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, row long, before long, key long, n long, known long, base double, score double"), "text_scores")
+    words = model.where("before is null").select("key", "n", "worth")
+    total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
+    rare = parts.where("before is null and key is not null").select("row", "key", F.col("n").alias("times")).join(words, "key", "left")
+    alone = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
+    rare = rare.select("row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"), alone.alias("base"), (alone + F.col("times") * F.coalesce("worth", F.lit(0.0))).alias("score"))
+    # One hash stands for both words of a pair, which makes the rows to shuffle shorter.
+    pair = F.xxhash64("before", "key").alias("pair")
+    pairs = parts.where("before is not null").select("row", pair, F.col("n").alias("times")).join(model.where("before is not null").select(pair, "worth"), "pair")
+    pairs = pairs.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("worth")).alias("score"))
+    more = rare.unionByName(pairs).groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
+    known = parts.where("key is null").join(more, "row", "left")
     return known.select(
         F.col("id").alias(id_col), F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """log10 probability of every document under a model of four fifths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    file, counts = train(docs.where(~held_out).select("text"))
-    return score_texts(docs, file, counts, "doc_id", "text").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    file, model = train(docs.where(~held_out).select("text"))
+    return score_texts(docs, file, model, "doc_id", "text").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,7 +3,7 @@
 import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,6 +147,25 @@ def test_language_model_prefers_known_order(spark, docs, rows):
     assert sum(r.score for r in scores.values()) > sum(r.base_score for r in scores.values())
 
 
+@pytest.mark.parametrize("share", [0.0, 0.003, 2.0])
+def test_every_pair_counts_whatever_the_trie_holds(spark, docs, rows, share):
+    """Scores against plain counts, with all, some or none of the model in the trie."""
+    texts = {key: [None, *lower(text).split(), None] for key, text, *_ in rows}
+    trained = [t for key, t in texts.items() if key % 4]
+    words, pairs = Counter(w for t in trained for w in t[1:]), Counter(p for t in trained for p in zip(t, t[1:]))
+    types, whole = Counter(a for a, _ in pairs), sum(words.values()) + 0.5 * (len(words) + 1)
+
+    def chance(a, b):
+        alone = (words[b] + 0.5) / whole
+        return (max(pairs[a, b] - 0.5, 0) + 0.5 * types[a] * alone) / words[a] if words[a] else alone
+
+    file, model = ngram_model.train(docs.where("doc_id % 4 != 0").select("text"), share, share)
+    for r in ngram_model.score_texts(docs, file, model, "doc_id", "text").collect():
+        text = texts[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(text, text[1:])), rel=0.002)
+        assert r.base_score == pytest.approx(sum(np.log10((words[b] + 0.5) / whole) for b in text[1:]))
+
+
 def test_edited_passage_is_found_whole(spark):
     shared = prose(1, 90).split()
     edited = [*shared[:40], "new", *shared[41:60], *shared[62:]]
