@@ -136,7 +136,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hits = words.select("key", "length", "term").join(terms, "term").groupBy("key", "length").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits"))
     texts = rows.withColumns({"key": F.xxhash64("text"), "length": F.length("text")}).join(hits, ["key", "length"]).dropDuplicates(["key", "length"])
     quoted = F.array_join(F.transform("hits", lambda h: F.concat(F.lit("\\Q"), F.replace(h["term"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))), "|")
-    pattern = F.concat(F.lit(r"(?i)(?<![^\x20\x09-\x0D])(?:"), quoted, F.lit(r")(?![^\x20\x09-\x0D])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), quoted, F.lit(r")(?![^\x20\x09-\x0D])"))
     disclosure = F.map_from_entries("hits")
     located = texts.withColumn("terms", spans(F.col("text"), pattern)).select("key", "length", F.transform("terms", lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), F.element_at(disclosure, F.lower(s["found"])).alias("disclosure"))).alias("terms"))
     located = located.withColumn("terms", F.transform("terms", lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), s["disclosure"].alias("disclosure"), F.when(s["disclosure"] >= REMOVE, "remove").otherwise("generalise").alias("action"))))

@@ -79,3 +79,16 @@ def test_terms_that_give_an_entity_away(spark):
     assert len(found) == len(rows)
     assert [(t.begin, t.end) for t in found[900].terms] == [(8, 15)]
     assert not found[11].terms and [s.found for s in found[0].email] == ["z@mail.example"]
+
+
+@pytest.fixture(scope="module")
+def revealed(spark):
+    """Made-up names beside a made-up address: one hardly occurs elsewhere, the other now and then."""
+    rows = [(i, f"Émilou of Blorp writes from z@mail.example on {i}") for i in range(6)] + [(10 + i, f"blorp {i}") for i in range(4)]
+    rows += [(100 + i, f"the day number{i} of writes from on") for i in range(300)] + [(900, "here is ÉMILOU again"), (901, None)]
+    return {r.doc_id: r for r in privacy.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_capital_letters_outside_ascii(revealed):
+    assert [(t.begin, t.end, t.action) for t in revealed[900].terms] == [(8, 14, "remove")]
+    assert [(t.begin, t.end, t.action) for t in revealed[0].terms] == [(0, 6, "remove"), (10, 15, "generalise")]
