@@ -6,7 +6,9 @@ again, and hardly occur elsewhere, reveal it even where the entity itself is
 removed.  How much a term discloses is its normalised pointwise mutual
 information with the entity over the distinct lines of the corpus: 0 for chance,
 1 if the two only occur together.  Terms over the upper threshold are to be
-removed, those over the lower one generalised.
+removed, those over the lower one generalised.  The sanitised text has the kind of
+each entity in its place, nothing for a removed term, and for a generalised one
+whether it is a number, a word or a code of both.
 
 All work is done by built-in functions.  Null counts as the empty text, which has
 no spans.  Offsets count code points from 0; ends are exclusive.
@@ -122,25 +124,50 @@ def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text", l
     return scored.where(F.col("disclosure") >= threshold).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
+def _class_of(term: Column) -> Column:
+    """The broader class that stands for a generalised term."""
+    digits, letters = F.rlike(term, F.lit("[0-9]")), F.rlike(term, F.lit(r"\p{L}"))
+    return F.when(digits & letters, "[code]").when(digits, "[number]").otherwise("[word]")
+
+
+def replace_spans(text: Column, changes: Column) -> Column:
+    """The text with ``put`` in place of each span; of spans that overlap, the first one's stands for all."""
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(state: Column, change: Column) -> Column:
+        kept = F.substr(text, state["at"] + 1, change["begin"] - state["at"])
+        parts = F.when(change["begin"] >= state["at"], F.array(kept, change["put"])).otherwise(F.array().cast("array<string>"))
+        return F.struct(F.greatest(state["at"], change["end"]).alias("at"), F.concat(state["parts"], parts).alias("parts"))
+
+    return F.aggregate(F.array_sort(changes), empty, add, lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1)))
+
+
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, an array of spans for each kind of entity, and ``terms`` with ``disclosure`` and ``action``."""
+    """One row per row of ``docs``: its id, an array of spans for each kind of entity, ``terms`` with ``disclosure`` and ``action``, and the ``sanitised`` text."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    base = rows.withColumns(entity_spans(F.col("text")))
     entities = F.array_distinct(F.flatten(F.array(*(F.transform(F.col(kind), lambda s: s["found"]) for kind in PATTERNS))))
-    lines = F.when(F.size(entities) > 0, F.filter(F.split("text", "\n"), lambda line: F.exists(entities, lambda e: F.contains(line, e))))
-    base = store(base.select("id", F.xxhash64("text").alias("key"), F.length("text").alias("length"), *PATTERNS, entities.alias("entities"), lines.alias("lines")), "entities")
+    lines = F.filter(F.split("text", "\n"), lambda line: F.exists("entities", lambda e: F.contains(line, e)))
+    base = rows.withColumns(entity_spans(F.col("text"))).select("text", entities.alias("entities")).where(F.size("entities") > 0)
+    base = store(base.select("entities", lines.alias("lines")), "entities")
     lines = base.select("entities", F.explode("lines").alias("line"))
     found = lines.select("line", F.filter("entities", lambda e: F.contains(F.col("line"), e)).alias("entities"))
     terms = store(revealing_terms(rows, found), "revealing_terms")
-    words = rows.select(F.xxhash64("text").alias("key"), F.length("text").alias("length"), "text", F.explode(F.array_distinct(F.split(F.lower("text"), _BREAK))).alias("term"))
-    hits = words.select("key", "length", "term").join(terms, "term").groupBy("key", "length").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits"))
-    texts = rows.withColumns({"key": F.xxhash64("text"), "length": F.length("text")}).join(hits, ["key", "length"]).dropDuplicates(["key", "length"])
+    words = rows.select(F.xxhash64("text").alias("key"), F.length("text").alias("length"), F.explode(F.array_distinct(F.split(F.lower("text"), _BREAK))).alias("term"))
+    hits = store(words.join(terms, "term").groupBy("key", "length").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits")), "term_hits")
+    texts = rows.withColumns({"key": F.xxhash64("text"), "length": F.length("text")}).join(hits, ["key", "length"], "left")
     quoted = F.array_join(F.transform("hits", lambda h: F.concat(F.lit("\\Q"), F.replace(h["term"], F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))), "|")
     pattern = F.concat(F.lit(r"(?iu)(?<![^\x20\x09-\x0D])(?:"), quoted, F.lit(r")(?![^\x20\x09-\x0D])"))
     disclosure = F.map_from_entries("hits")
-    located = texts.withColumn("terms", spans(F.col("text"), pattern)).select("key", "length", F.transform("terms", lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), F.element_at(disclosure, F.lower(s["found"])).alias("disclosure"))).alias("terms"))
-    located = located.withColumn("terms", F.transform("terms", lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), s["disclosure"].alias("disclosure"), F.when(s["disclosure"] >= REMOVE, "remove").otherwise("generalise").alias("action"))))
-    return base.join(located, ["key", "length"], "left").select(F.col("id").alias(id_col), *PATTERNS, "terms")
+    located = F.transform(spans(F.col("text"), pattern), lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), F.element_at(disclosure, F.lower(s["found"])).alias("disclosure"), s["found"].alias("found")))
+    marked = F.transform("located", lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), s["disclosure"].alias("disclosure"), F.when(s["disclosure"] >= REMOVE, "remove").otherwise("generalise").alias("action"), s["found"].alias("found")))
+    texts = texts.withColumns(entity_spans(F.col("text"))).withColumn("located", F.when(F.col("hits").isNotNull(), located)).withColumn("terms", marked)
+    change = lambda s, put: F.struct(s["begin"].alias("begin"), s["end"].alias("end"), put.alias("put"))
+    as_kind = lambda kind: lambda s: change(s, F.lit(f"[{kind}]"))
+    changes = [F.transform(F.col(kind), as_kind(kind)) for kind in PATTERNS]
+    changes.append(F.coalesce(F.transform("terms", lambda s: change(s, F.when(s["action"] == "remove", "").otherwise(_class_of(s["found"])))), F.array().cast("array<struct<begin:int,end:int,put:string>>")))
+    texts = texts.withColumn("changes", F.concat(*changes))
+    sanitised = F.when(F.size("changes") > 0, replace_spans(F.col("text"), F.col("changes"))).otherwise(F.col("text"))
+    return texts.select(F.col("id").alias(id_col), *PATTERNS, "terms", sanitised.alias("sanitised"))
 
 
 def _listed(kind: str, name: str) -> Column:
@@ -149,9 +176,9 @@ def _listed(kind: str, name: str) -> Column:
 
 
 def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind, a digest of the entities' spans, and all spans with those of revealing terms."""
+    """Personal data in every document: counts by kind, a digest of the entities' spans, all spans with those of revealing terms, and the sanitised text."""
     found = find_private_data(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     entities = [_listed(kind, kind) for kind in PATTERNS]
     terms = F.coalesce(_listed("terms", "term"), F.array().cast("array<string>"))
     joined = lambda lists: F.array_join(F.flatten(F.array(*lists)), ",")
-    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS), F.sha2(joined(entities), 256).alias("base_sha256"), joined([*entities, terms]).alias("spans"))
+    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS), F.sha2(joined(entities), 256).alias("base_sha256"), joined([*entities, terms]).alias("spans"), "sanitised")

@@ -92,3 +92,14 @@ def revealed(spark):
 def test_capital_letters_outside_ascii(revealed):
     assert [(t.begin, t.end, t.action) for t in revealed[900].terms] == [(8, 14, "remove")]
     assert [(t.begin, t.end, t.action) for t in revealed[0].terms] == [(0, 6, "remove"), (10, 15, "generalise")]
+
+
+def test_sanitised_text(revealed):
+    assert revealed[0].sanitised == " of [word] writes from [email] on 0"
+    assert [revealed[k].sanitised for k in (900, 901, 105)] == ["here is  again", "", "the day number5 of writes from on"]
+
+
+def test_overlapping_spans_leave_nothing_behind(spark):
+    change = "array(named_struct('begin', 6, 'end', 9, 'put', 'C'), named_struct('begin', 1, 'end', 4, 'put', 'A'), named_struct('begin', 2, 'end', 5, 'put', 'B'))"
+    text = spark.createDataFrame([("é123456789",)], "text string")
+    assert text.select(privacy.replace_spans(F.col("text"), F.expr(change))).first()[0] == "éA5C9"
