@@ -25,12 +25,15 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 LEAF_CHARS = 1 << 15
 FIRST_WINDOW = 64
+LONGEST_BLANK = 50_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A token border whatever stands around it: white space after another character.
 _MEETING = re.compile(r"(?<=\S)(?=[ \t\r\n])")
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{LONGEST_BLANK}}}")
 DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -44,9 +47,29 @@ class Codec:
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._path = path
+        # Bytes of every token.
+        self.bytes_of = np.zeros(self._encoding.n_vocab, dtype=np.int64)
+        for token, i in [*ranks.items(), *((name.encode(), i) for name, i in special.items())]:
+            self.bytes_of[i] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")
+        """Token ids; the names of special tokens count as those tokens."""
+        if has_long_blank(text):
+            return np.array(self._whole().encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Token ids; the names of special tokens are text like any other."""
+        if has_long_blank(text):
+            whole = self._whole()
+            whole.encode_special_tokens = True
+            return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+
+    def _whole(self) -> Tokenizer:
+        """A slower tokenizer whose pattern matching has no limit on white space."""
+        return Tokenizer.from_file(self._path)
 
     def decode(self, ids: np.ndarray) -> str:
         return self._encoding.decode(ids.tolist())
@@ -85,6 +108,11 @@ class Codec:
         return len(ids) - at - 1 if from_end else at + 1
 
 
+def has_long_blank(text: str) -> bool:
+    """Whether the text has more white space in a row than the fast tokenizer's pattern matching can take."""
+    return len(text) >= LONGEST_BLANK and _LONG_BLANK.search(text) is not None
+
+
 def _printable_bytes() -> dict[int, str]:
     """The character that stands for each byte in the vocabulary of a byte-level tokenizer."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
