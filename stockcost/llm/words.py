@@ -91,14 +91,14 @@ def runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
         begin = end
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Find and hash the words of every text."""
+def hash_words(texts: pa.Array, in_word: np.ndarray = _SOLID) -> Words:
+    """Find and hash the words of every text; ``in_word`` tells for every byte whether words may hold it."""
     data, at = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(len(at), dtype=np.int64), none.astype(np.uint64), none, none, data, at)
     solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = _SOLID[data]
+    solid[1:-1] = in_word[data]
     begins, ends = solid[1:] & ~solid[:-1], solid[:-1] & ~solid[1:]
     begins[at] |= solid[at + 1]  # words never run on into the next text
     ends[at] |= solid[at]
@@ -110,6 +110,15 @@ def hash_words(texts: pa.Array) -> Words:
     return Words(np.searchsorted(start, at), hashes, start, end, data, at)
 
 
+def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Polynomial hash of every run of ``width`` neighbouring values, in order, from the sums of all prefixes."""
+    n = len(hashes)
+    forth, back = _power_tables(n + 1)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * forth[:-1], out=total[1:])
+    return (total[width:] - total[: n + 1 - width]) * back[: n + 1 - width] if n >= width else hashes[:0]
+
+
 def combine(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring values, in order."""
     n = max(0, len(hashes) - width + 1)
