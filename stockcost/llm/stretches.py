@@ -80,11 +80,15 @@ def encode_each(stretches: pa.Array, encode: Callable[[str], np.ndarray], bytes_
     for rows in np.split(joined, np.unique(cuts[cuts < len(joined)])):
         if len(rows):
             ids = np.asarray(encode(data[spread(begin[rows], size[rows])].tobytes().decode()), dtype=np.int64)
-            upto = np.searchsorted(np.cumsum(bytes_of[ids]), np.cumsum(size[rows]), side="right")
-            lengths[rows] = np.diff(upto, prepend=0)
-            starts[rows] = count + upto - lengths[rows]
-            values.append(ids)
-            count += len(ids)
+            ends, wanted = np.cumsum(bytes_of[ids]), np.cumsum(size[rows])
+            upto = np.searchsorted(ends, wanted, side="right")
+            if len(ids) and ends[-1] == wanted[-1] and (ends[upto - 1] == wanted).all():
+                lengths[rows] = np.diff(upto, prepend=0)
+                starts[rows] = count + upto - lengths[rows]
+                values.append(ids)
+                count += len(ids)
+            else:  # the tokenizer changed some text, so lengths tell nothing
+                alone = np.concatenate([alone, rows])
     for row in alone.tolist():
         ids = np.asarray(encode(data[begin[row] : end[row]].tobytes().decode()), dtype=np.int64)
         starts[row], lengths[row] = count, len(ids)
