@@ -36,7 +36,7 @@ from stockcost.llm.stretches import cut, encode_each, spread
 from stockcost.llm.words import bound_batches, runs
 from stockcost.session import store
 
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 21
 # Records that one radix partition holds on average.
 PARTITION_RECORDS = 1 << 19
 _BLOCK = 1 << 12
