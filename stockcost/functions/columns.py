@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockcost.schema import RESULT_COST
+from stockcost.schema import COST, RESULT_COST
 
 
 def ratio6(value: Column, quantity: Column) -> Column:
@@ -19,6 +19,16 @@ def ratio6(value: Column, quantity: Column) -> Column:
     return F.when(quantity != 0, (value.cast("decimal(38,4)") / quantity.cast("decimal(38,2)")).cast(RESULT_COST))
 
 
+def unit_cost2(value: Column, quantity: Column) -> Column:
+    """``value / quantity`` rounded half-up once to 2 places; NULL for a zero quantity or a cost beyond ``decimal(8,2)``.
+
+    Whole cents come from an integer division, since a decimal quotient would be rounded to 6 places first."""
+    v, q = F.abs(value).cast("decimal(30,4)"), F.abs(quantity).cast("decimal(22,2)")
+    cents = F.call_function("div", v * 200 + q, q * 2)
+    signed = (F.signum(value) * F.signum(quantity)).cast("int") * cents
+    return F.when((q != 0) & (v < q * 1_000_000), F.when(cents < 100_000_000, (signed.cast("decimal(10,0)") / 100).cast(COST)))
+
+
 def average_with(value: Column, quantity: Column, more: Column, cost: Column) -> Column:
     """Average cost of ``quantity`` worth ``value`` and ``more`` at ``cost``, rounded half-up once to 6 places.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stockcost.functions.columns import null_safe_differs
 from stockcost.operators.asof import asof
 from stockcost.operators.clean import purchase_lots
+from stockcost.operators.intervals import points_in_ranges
 from stockcost.operators.layers import KEY, RUN, TAKEN, index_lots, lot_positions
 from stockcost.operators.valuation import ledger_branches, cost_counts
 from stockcost.plans.costing import count_requests_of
@@ -51,17 +52,16 @@ def restatement_after_late_documents(spark: SparkSession, path: str) -> DataFram
     late = index.ranked.withColumn("_known", known_from(F.col("entered_at"))).where(
         F.col("_known") > F.date_add("business_date", 1)
     )
-    # Each late lot is missing at the counts dated inside its lateness window;
-    # expanding the window into days makes that an equi-join on unit, item
-    # and date, spread over all three keys.
-    window_days = late.select(
+    # Each late lot is missing at the counts dated inside its lateness window.
+    gaps = late.select(
         *KEY,
         F.col("line_id").alias("_miss_line"),
         F.col("_r").alias("_miss_r"),
         F.col("quantity").alias("_miss_q"),
-        F.explode(F.sequence(F.date_add("business_date", 1), F.date_sub("_known", 1))).alias("count_date"),
+        (F.unix_date("business_date") + 1).alias("_from"),
+        (F.unix_date("_known") - 1).alias("_to"),
     )
-    missing = window_days.join(counts.select(*REQ), REQ).select(*REQ, "_miss_line", "_miss_r", "_miss_q")
+    missing = points_in_ranges(counts.select(*REQ), gaps, KEY, F.unix_date("count_date"), F.col("_from"), F.col("_to")).drop("_from", "_to")
     per_count = missing.groupBy(*REQ).agg(
         F.sum("_miss_q").alias("_x_all"),
         F.sum(F.greatest(F.col("_miss_q"), F.lit(0))).alias("_x_pos"),

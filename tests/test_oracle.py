@@ -35,13 +35,13 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
 
 
 def _sql_cases():
-    from stockcost.plans import analytics, analytics_sql, quality, quality_sql, review, review_sql, steps, steps_sql
+    from stockcost.plans import analytics, analytics_sql, closing, closing_sql, purchasing, purchasing_sql, quality, quality_sql, review, review_sql, steps, steps_sql
 
     cases = {}
-    for jobs, sqls in ((quality, quality_sql), (analytics, analytics_sql), (review, review_sql), (steps, steps_sql)):
+    for jobs, sqls in ((closing, closing_sql), (purchasing, purchasing_sql), (quality, quality_sql), (analytics, analytics_sql), (review, review_sql), (steps, steps_sql)):
         for const in dir(sqls):
             name = const[:-4].lower()
-            if const.endswith("_SQL") and getattr(jobs, name).__module__ == jobs.__name__:
+            if const.endswith("_SQL") and getattr(getattr(jobs, name, None), "__module__", None) == jobs.__name__:
                 cases[name] = (getattr(jobs, name), getattr(sqls, const))
     return cases
 
