@@ -22,13 +22,16 @@ UPDATED = ("age", "cache-control", "content-location", "date", "etag", "expires"
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme and host in lower case without default port, ``www.``, fragment, tracking parameters or closing slash; parameters sorted."""
+    """Host in lower case without scheme, default port, ``www.``, fragment, tracking parameters or closing slash; parameters sorted.
+
+    An address that doesn't begin with a scheme and ``//`` stays as it is."""
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?]*)", 1)), r"^www\.|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)", 1), "/+$", "")
     query = F.split(F.regexp_extract(bare, r"\?(.*)$", 1), "&")
     kept = F.array_sort(F.filter(query, lambda p: (p != "") & ~p.rlike("^(utm_[a-z]+|gclid|fbclid)=")))
-    return F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
+    known = F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
+    return F.when(bare.rlike("^[A-Za-z][A-Za-z0-9+.-]*://[^/?]"), known).otherwise(F.trim(url))
 
 
 def _header(headers: Column, name: str) -> Column:

@@ -7,6 +7,7 @@ many texts in order, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -81,14 +82,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, since workers stay alive between stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut texts into runs of about ``size`` bytes; a longer text is a run of its own."""
+    """Cut texts into runs of about ``size`` bytes; a longer text is a run of its own.
+
+    Once the caller has handled the last run, the memory that it freed goes back to the system."""
     _, at = text_bytes(texts)
     begin = 0
     while begin < len(at) - 1:
         end = max(begin + 1, int(np.searchsorted(at, at[begin] + size, side="right")) - 1)
         yield begin, end
         begin = end
+    give_back_memory()
 
 
 def hash_words(texts: pa.Array, in_word: np.ndarray = _SOLID) -> Words:

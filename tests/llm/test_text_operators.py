@@ -128,6 +128,18 @@ def test_quality_learns_from_pairs(spark):
     assert kept - {900, 901} == {k for k, *_ in good}
 
 
+def test_without_bad_texts_all_pass(spark, docs, nothing):
+    labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
+    for known in (labels, labels.limit(0)):
+        assert quality.keep_good(docs, known).count() == docs.count()
+    assert quality.keep_good(nothing, labels).count() == 0
+
+
+def test_a_million_spaces():
+    path, text = bpe.tokenizer_path(), "a" + " " * 1_000_000
+    assert bpe.Codec(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(0)
     for n, limit in ((0, 10), (1, 1), (5, 10**6), (4000, 9000), (3000, 10**10)):

@@ -54,6 +54,14 @@ def test_revisits(spark):
     assert {got[k][0] for k in (5, 6, 7)} == {"no_response"}
 
 
+def test_addresses_without_scheme_stay_apart(spark):
+    urls = ["http://a.example/x", "other.example/b", "dns:third.example", "other.example/b", "", "http:///x", "a.example/x"]
+    rows = [(i, url, datetime.datetime(2024, 1, 1, i), "response" if i < 3 else "revisit", None) for i, url in enumerate(urls)]
+    captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>")
+    assert {r.record_id: r.response_id for r in revisits.resolve_revisits(captures).collect()} == {3: 1, 4: None, 5: None, 6: None}
+    assert revisits.resolve_revisits(captures.limit(0)).count() == 0
+
+
 # Made-up personal data.
 TEXTS = ["a@b.c_x@d.e", "a@b..c x@y.z", "1.2.3.4.5.6.7.8", "999.1.1.1 0001.2.3.004", "4111 1111 1111 1111", "é😀 a@b.co +49 (30) 1234-567 .", "@", None, "", "1" * 30000, "x" * 30000]
 PLAIN = {
