@@ -25,7 +25,8 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from stockcost.llm.words import give_back_memory
 
 LEAF_CHARS = 1 << 15
 FIRST_WINDOW = 64
@@ -52,6 +53,8 @@ class Codec:
         self.bytes_of = np.zeros(self._encoding.n_vocab, dtype=np.int64)
         for token, i in [*ranks.items(), *((name.encode(), i) for name, i in special.items())]:
             self.bytes_of[i] = len(token)
+        del model, ranks
+        give_back_memory()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids; the names of special tokens count as those tokens."""
@@ -67,8 +70,10 @@ class Codec:
             return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
 
-    def _whole(self) -> Tokenizer:
-        """A slower tokenizer whose pattern matching has no limit on white space."""
+    def _whole(self):
+        """A slower tokenizer whose pattern matching has no limit on white space; few workers ever load it."""
+        from tokenizers import Tokenizer
+
         return Tokenizer.from_file(self._path)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -176,6 +181,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch in batches:
             ids = [coder.encode(text).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(ids, pa.binary())], [*(c for c in batch.schema.names if c != "text"), "ids"])
+            give_back_memory()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,6 +215,7 @@ def digest_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ke
             out = [_digests(coder, np.frombuffer(ids, dtype="<u4")) for ids in batch.column(1).to_pylist()]
             n, ids, text = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(text, pa.string()), *batch.columns[1 : 1 + keep_ids]], ["id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids])
+            give_back_memory()
 
     return encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(digest, f"id {kind}, {DIGESTS}" + ", ids binary" * keep_ids).withColumnRenamed("id", id_col)
 

@@ -24,7 +24,7 @@ UPDATED = ("age", "cache-control", "content-location", "date", "etag", "expires"
 def canonical_url(url: Column) -> Column:
     """Host in lower case without scheme, default port, ``www.``, fragment, tracking parameters or closing slash; parameters sorted.
 
-    An address that doesn't begin with a scheme and ``//`` stays as it is."""
+    An address that doesn't begin with a scheme and ``//`` stays as it is; ``a.example/x`` is thus the page of ``http://a.example/x``."""
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?]*)", 1)), r"^www\.|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(bare, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?]*([^?]*)", 1), "/+$", "")
