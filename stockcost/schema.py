@@ -71,15 +71,6 @@ KEYS: dict[str, list[str]] = {
     "inventory": ["unit_id", "business_date", "item_id"],
 }
 
-# Columns that hold document ids; they compare without regard to letter case.
-ID_COLUMNS: dict[str, list[str]] = {
-    "purchase_header": ["header_id"],
-    "purchase_line": ["line_id", "header_id"],
-}
-
-# Every column is NOT NULL except the work list's item id.
-NULLABLE: dict[str, set[str]] = {"work_items": {"item_id"}}
-
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one ledger table from ``{path}/{name}.parquet`` with its declared schema."""
@@ -94,16 +85,6 @@ class Ledger:
     line: DataFrame
     inventory: DataFrame
 
-    def where_unit(self, unit_id: int) -> "Ledger":
-        """Restrict headers and counts to one unit; lines follow through the join."""
-        from pyspark.sql import functions as F
-
-        return Ledger(
-            self.header.where(F.col("unit_id") == F.lit(unit_id)),
-            self.line,
-            self.inventory.where(F.col("unit_id") == F.lit(unit_id)),
-        )
-
 
 def read_ledger(spark: SparkSession, path: str) -> Ledger:
     """Read the three ledger tables of a folder as raw exports."""

@@ -1,8 +1,8 @@
 """Small hand-built ledgers for the costing tests.
 
-The rows are invented for the tests: the worked examples of the costing
-method (items 1 to 5) and one item per edge case (items 11 to 22), all at
-unit 1 counted on 2023-12-08, plus odd rows -- an upper-case copy of a
+Items 1 to 5 are the published worked examples of the costing method.  The
+other rows are made up for the tests: one item per edge case (items 11 to 22),
+all at unit 1 counted on 2023-12-08, plus odd rows -- an upper-case copy of a
 document, repeated lines, an orphan line and another unit's purchases.
 """
 
