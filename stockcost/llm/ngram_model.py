@@ -1,35 +1,45 @@
-"""N-gram language model in an Elias-Fano trie, and scores of whole texts.
+"""N-gram language model in sharded Elias-Fano tries, and scores of whole texts.
 
 The model knows every word and every pair of neighbours of the training texts.  A
 pair's probability is its discounted share of its context, plus what the discount
 leaves times the word's own probability: counts plus one half over their sum, one
 share being left for unknown words.
 
-The frequent part of the model is a trie that every executor holds.  Its first level
-has the words with at least ``WORD_SHARE`` of all training tokens, its second the
-pairs of them with at least ``PAIR_SHARE``, so its size is bounded.  All other words
-and pairs stay in a table that grows with the corpus; texts are joined with it.
+Pairs are dealt to shards by their context, so the number of shards grows with the
+corpus and the size of each does not; a context too frequent for one shard is split
+by the word that follows.  A shard is a trie: its contexts point to ranges of
+successors, both monotone sequences in Elias-Fano code, and each successor has its
+discounted share as a 12-bit code.  A pair is found by a successor search inside the
+range of its context.  All levels lie in one buffer and are read where they are.
 
-The trie keeps pointers and successors as monotone sequences in Elias-Fano code
-and probabilities as 12-bit codes.  It is one file, which every executor maps into
-memory.  A pair is found by a successor search inside the range of its context.
+To score texts, their pairs are counted by text and sent to the shards, which answer
+with sums per text.  Words with at least ``WORD_SHARE`` of all training tokens, of which
+there is a bounded number, are known everywhere; the others are joined with the table
+of all words.
+
+A null text counts as empty and has one token, its end.  Repeated rows are scored
+each.  A model of no texts gives every token the share of unknown words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcost.llm.words import hash_words, mix, runs
-from stockcost.session import discard, run_dir, store
+from stockcost.session import store
 
 WORD_SHARE = 2.0**-20
-PAIR_SHARE = 2.0**-22
+# Training tokens whose pairs make up one shard.
+SHARD_TOKENS = 1 << 21
+# Tokens whose pairs are counted together before they are shuffled.
+RUN_TOKENS = 1 << 20
 DISCOUNT = 0.5
 CODES = 4096
 # Stands for the end of a text, which is a token, and for what comes before its first word.
@@ -77,11 +87,11 @@ class Monotone:
             low, high = np.where(beyond, low, np.minimum(middle + 1, high)), np.where(beyond, middle, high)
         return (low << self.low_bits) | self.low[at].astype(np.int64)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1: a search for its successor among equal high parts."""
+    def find(self, values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The place of each value between ``begin`` and ``end``, or -1: a search for its successor among equal high parts."""
         top, rest = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
-        at = np.where(top > 0, self._ones_before_zero(np.maximum(top - 1, 0)), 0)
-        end = self._ones_before_zero(top)
+        at = np.maximum(begin, np.where(top > 0, self._ones_before_zero(np.maximum(top - 1, 0)), 0))
+        end = np.minimum(end, self._ones_before_zero(top))
         out, open_ones = np.full(len(values), -1, dtype=np.int64), np.flatnonzero(at < end)
         while len(open_ones):
             low = self.low[at[open_ones]].astype(np.int64)
@@ -102,71 +112,73 @@ def quantise(values: np.ndarray, codes: int = CODES) -> tuple[np.ndarray, np.nda
     return code.astype(np.uint16), sums / np.maximum(counts, 1)
 
 
-class Trie:
-    """Words, their exact counts and back-off, and the probabilities of their successors."""
+def pack(parts: list[np.ndarray]) -> bytes:
+    """Arrays behind one another, each after its type and length and aligned to 8 bytes."""
+    out = []
+    for part in parts:
+        out.append(part.dtype.str.encode().ljust(8) + np.int64(part.size).tobytes() + part.tobytes() + b"\0" * (-part.nbytes % 8))
+    return b"".join(out)
 
-    FIELDS = ("words", "counts", "backoff", "pointer_low", "pointer_high", "pointer_zeros", "next_low", "next_high", "next_zeros", "codes", "book", "shape")
 
-    def __init__(self, parts: dict[str, np.ndarray]):
-        self.parts = parts
-        self.words, self.counts, self.backoff, self.codes, self.book = (parts[k] for k in ("words", "counts", "backoff", "codes", "book"))
-        self.total, self.distinct, pointer_bits, next_bits = (int(x) for x in parts["shape"])
-        self.pointers = Monotone(parts["pointer_low"], parts["pointer_high"], parts["pointer_zeros"], pointer_bits)
-        self.successors = Monotone(parts["next_low"], parts["next_high"], parts["next_zeros"], next_bits)
+def unpack(buffer) -> list[np.ndarray]:
+    """The arrays of :func:`pack`, read where they are."""
+    data, at, parts = np.frombuffer(buffer, dtype=np.uint8), 0, []
+    while at < len(data):
+        kind, size = np.dtype(data[at : at + 8].tobytes().decode().strip()), int(data[at + 8 : at + 16].view(np.int64)[0])
+        parts.append(data[at + 16 : at + 16 + size * kind.itemsize].view(kind))
+        at += 16 + size * kind.itemsize + -size * kind.itemsize % 8
+    return parts
 
-    @property
-    def whole(self) -> float:
-        return self.total + 0.5 * (self.distinct + 1)
 
-    @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, types: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray) -> "Trie":
-        """``words`` sorted by hash, with how many ``types`` of words follow each; ``pairs`` sorted, as context number * len(words) + word number."""
-        n = max(len(words), 1)
-        context, word = pairs // n, pairs % n
-        kept = (pair_counts - DISCOUNT) / np.maximum(counts[context], 1)
-        backoff = DISCOUNT * types / np.maximum(counts, 1)
-        whole = total + 0.5 * (distinct + 1)
-        codes, book = quantise(np.log10(kept + backoff[context] * (counts[word] + 0.5) / whole))
-        pointers = Monotone.encode(np.searchsorted(context, np.arange(len(words) + 1)), len(pairs) + 1)
-        successors = Monotone.encode(pairs, n * n)
-        return cls({
-            "words": words, "counts": counts, "backoff": np.log10(backoff).astype(np.float32), "codes": codes, "book": book,
-            "pointer_low": pointers.low, "pointer_high": pointers.high, "pointer_zeros": pointers.zeros,
-            "next_low": successors.low, "next_high": successors.high, "next_zeros": successors.zeros,
-            "shape": np.array([total, distinct, pointers.low_bits, successors.low_bits], dtype=np.int64),
-        })
-
-    def to_bytes(self) -> bytes:
-        """All parts behind one another, each after its type and length and aligned to 8 bytes."""
-        out = []
-        for name in self.FIELDS:
-            part = np.ascontiguousarray(self.parts[name])
-            out.append(part.dtype.str.encode().ljust(8) + np.int64(part.size).tobytes() + part.tobytes() + b"\0" * (-part.nbytes % 8))
-        return b"".join(out)
+def squeeze(parts: list[np.ndarray]) -> bytes:
+    """Arrays of numbers from 0 up in their smallest types, packed and compressed."""
+    data = pack([part.astype(np.min_scalar_type(int(part.max(initial=0)))) for part in parts])
+    return np.int64(len(data)).tobytes() + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> list[np.ndarray]:
+    """The arrays of :func:`squeeze`."""
+    return unpack(pa.decompress(data[8:], int(np.frombuffer(data[:8], dtype=np.int64)[0]), codec="zstd"))
+
+
+def place(names: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where each value lies in sorted ``names``, or -1."""
+    if not len(names):
+        return np.full(len(asked), -1, dtype=np.int64)
+    at = np.minimum(np.searchsorted(names, asked), len(names) - 1)
+    return np.where(names[at] == asked, at, -1)
+
+
+class Trie:
+    """Words of a shard, the range of successors of each, and the discounted shares of these."""
+
+    def __init__(self, parts: list[np.ndarray]):
+        self.parts = parts
+        self.words, self.backoff, self.codes, self.book, bits = parts[:5]
+        self.pointers, self.successors = Monotone(*parts[5:8], int(bits[0])), Monotone(*parts[8:11], int(bits[1]))
 
     @classmethod
-    def open(cls, path: str) -> "Trie":
-        """Map a trie's file into memory."""
-        data, at, parts = np.memmap(path, dtype=np.uint8, mode="r"), 0, {}
-        for name in cls.FIELDS:
-            kind, size = np.dtype(data[at : at + 8].tobytes().decode().strip()), int(data[at + 8 : at + 16].view(np.int64)[0])
-            parts[name] = data[at + 16 : at + 16 + size * kind.itemsize].view(kind)
-            at += 16 + size * kind.itemsize + -size * kind.itemsize % 8
-        return cls(parts)
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def pair_scores(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of words after contexts, both known by number; NaN where the pair has no entry."""
-        key, back = np.unique(context * len(self.words) + word, return_inverse=True)
-        at = self.successors.find(key)
-        found = np.where(at >= 0, self.book[self.codes[np.maximum(at, 0)]] if len(self.codes) else np.nan, np.nan)
-        return found[back]
+    def build(cls, words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, counts: np.ndarray) -> "Trie":
+        """``words`` sorted by hash, with their ``counts`` as contexts; ``pairs`` sorted, as context number * len(words) + word number."""
+        n = max(len(words), 1)
+        context = pairs // n
+        first = np.searchsorted(context, np.arange(len(words) + 1))
+        codes, book = quantise(np.log10((pair_counts - DISCOUNT) / counts[context]))
+        pointers, successors = Monotone.encode(first, len(pairs) + 1), Monotone.encode(pairs, n * n)
+        # Words that are no contexts here leave everything to the word's own probability.
+        backoff = np.where(np.diff(first) > 0, DISCOUNT * np.diff(first) / np.maximum(counts, 1), 1.0)
+        levels = [part for level in (pointers, successors) for part in (level.low, level.high, level.zeros)]
+        return cls([words, backoff.astype(np.float32), codes, 10**book, np.array([pointers.low_bits, successors.low_bits]), *levels])
+
+    def shares(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Discounted share of each word after its context, both known by number or -1; 0 where the pair never occurred."""
+        out, both = np.zeros(len(word)), np.flatnonzero((context >= 0) & (word >= 0))
+        if len(both) and len(self.codes):
+            asked, back = np.unique(context[both], return_inverse=True)
+            begin, end = self.pointers.get(asked), self.pointers.get(asked + 1)
+            at = self.successors.find(context[both] * len(self.words) + word[both], begin[back], end[back])
+            out[both] = np.where(at >= 0, self.book[self.codes[at]], 0.0)
+        return out
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -192,190 +204,204 @@ def _count(texts: DataFrame, keys) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _tally(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of some integer columns, and how often each occurs."""
-    key = np.zeros(len(columns[0]), dtype=np.uint64)
-    for column in columns:
-        key = mix(key + column.view(np.uint64))
-    _, at, n = np.unique(key, return_index=True, return_counts=True)
-    return [column[at] for column in columns], n
+class Frequent(NamedTuple):
+    """Sorted words that many places ask for, with a number each."""
 
+    words: np.ndarray
+    n: np.ndarray
 
-def _count_pairs(texts: DataFrame, words) -> DataFrame:
-    """How often each word, ``key``, follows each other one, ``before``, both in the code of :func:`_coded`."""
+    def get(self, asked: np.ndarray, otherwise: float) -> np.ndarray:
+        """The number of each word, or ``otherwise``."""
+        return np.append(self.n, otherwise)[place(self.words, asked)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _Words(words.value)
-        for batch in batches:
-            column, found = batch.column(0), []
-            for a, b in runs(column):
-                hashes, first = tokens(column.slice(a, b - a))
-                found.append(_coded(frequent, hashes, first)[1:])
-            if found:
-                (before, key), n = _tally(*map(np.concatenate, zip(*found)))
-                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(key), pa.array(n)], ["before", "key", "n"])
 
-    return texts.mapInArrow(count, "before long, key long, n long").groupBy("before", "key").agg(F.sum("n").alias("n"))
+class Shards(NamedTuple):
+    """Deals pairs to shards by context; contexts in ``split`` have several parts, by the word that follows."""
 
+    number: int
+    split: Frequent
 
-def _gains(pairs: DataFrame, rare: DataFrame, frequent, whole: float) -> DataFrame:
-    """What each pair adds to the log10 probability of its word after a context that leaves it to the word's own.
+    def of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        part = mix(word) % self.split.get(before, 1).astype(np.uint64)
+        return (mix(before + part) % np.uint64(self.number)).astype(np.int64)
 
-    Numbers of frequent words are looked up; those of rare ones are joined, which
-    never gathers many rows at one key."""
-    size = len(frequent.value[0])
-    is_rare = lambda name: ~F.col(name).between(0, size - 1)
 
-    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, types = frequent.value
-        for batch in batches:
-            before, key, n, followers, times = (batch.column(c).to_numpy() for c in ("before", "key", "n", "followers", "times"))
-            known, follows = (key >= 0) & (key < size), (before >= 0) & (before < size)
-            times, followers = times.copy(), followers.copy()
-            times[known], followers[follows] = counts[key[known]], types[before[follows]]
-            worth = np.log10(1 + (n - DISCOUNT) / (DISCOUNT * followers * (times + 0.5) / whole))
-            yield pa.RecordBatch.from_arrays([batch.column("before"), batch.column("key"), batch.column("n"), pa.array(worth)], ["before", "key", "n", "worth"])
-
-    none = F.lit(0).cast("long")
-    common = pairs.where(~is_rare("before") & ~is_rare("key")).select("before", "key", "n", none.alias("followers"), none.alias("times"))
-    # Where one of the two is frequent, the rare one stands in as the key of its join.
-    others = pairs.where(is_rare("before") | is_rare("key")).withColumns({
-        "left": F.when(is_rare("before"), F.col("before")).otherwise(F.col("key")), "right": F.when(is_rare("key"), F.col("key")).otherwise(F.col("before"))})
-    others = others.join(rare.select(F.col("key").alias("left"), F.col("types").alias("followers")), "left").join(rare.select(F.col("key").alias("right"), F.col("n").alias("times")), "right")
-    return common.unionByName(others.select(common.columns)).mapInArrow(gain, "before long, key long, n long, worth double")
-
-
-def train(texts: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[str, DataFrame]:
-    """Learn from a table with one text column; returns the name of the trie's file on executors, and the table of the whole model.
-
-    The table has ``key`` and ``n`` of every word, where ``before`` is null and ``worth``
-    the word's back-off, and of every pair outside the trie, with what it is worth."""
+class Model(NamedTuple):
+    """A trained model: all words with their counts, a trie per shard, and what every task knows."""
+
+    words: DataFrame
+    tries: DataFrame
+    shards: Shards
+    frequent: Broadcast
+    backoff: Broadcast
+    total: int
+    distinct: int
+
+    @property
+    def whole(self) -> float:
+        return self.total + 0.5 * (self.distinct + 1)
+
+
+def _runs_of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
+    """Tokens of about ``RUN_TOKENS`` at a time, how many each text has, and the rows of the texts; a longer text comes alone."""
+    held, rows, size = [], [], 0
+    for batch in batches:
+        texts = batch.column("text")
+        for a, b in runs(texts):
+            hashes, first = tokens(texts.slice(a, b - a))
+            if held and size + len(hashes) > RUN_TOKENS:
+                yield *map(np.concatenate, zip(*held)), pa.Table.from_batches(rows)
+                held, rows, size = [], [], 0
+            held.append((hashes, np.diff(first)))
+            rows.append(batch.slice(a, b - a))
+            size += len(hashes)
+    if held:
+        yield *map(np.concatenate, zip(*held)), pa.Table.from_batches(rows)
+
+
+def _deal(hashes: np.ndarray, lengths: np.ndarray, shards: Shards, by_text: bool) -> Iterator[tuple[int, bytes]]:
+    """Count the pairs of a run of texts, together or by text, and pack them for each shard."""
+    names, at = np.unique(np.append(hashes, END), return_inverse=True)
+    word, size, texts = at[:-1], len(names), len(lengths) if by_text else 1
+    before = np.append(at[-1], word[:-1])
+    before[np.cumsum(lengths) - lengths] = at[-1]
+    key = before * size + word
+    if by_text:
+        key = key * texts + np.repeat(np.arange(texts), lengths)
+    key, n = np.unique(key, return_counts=True)
+    text, key = key % texts, key // texts
+    before, word = key // size, key % size
+    shard = shards.of(names[before], names[word])
+    order = np.argsort(shard, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        held, at = np.unique(np.concatenate([before[part], word[part]]), return_inverse=True)
+        yield int(shard[part[0]]), squeeze([names[held], np.diff(at[: len(part)], prepend=0), at[len(part) :], text[part], n[part]])
+
+
+def train(texts: DataFrame, word_share: float = WORD_SHARE, shard_tokens: int = SHARD_TOKENS) -> Model:
+    """Learn from a table with one text column."""
     spark = texts.sparkSession
-    counts = store(_count(texts, lambda hashes, first: hashes), "word_counts")
-    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    frequent = counts.where(F.col("n") >= total * word_share).toArrow()
-    words = frequent["key"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], frequent["n"].to_numpy()[order]
-    pairs = store(_count_pairs(texts, spark.sparkContext.broadcast(words)), "pair_counts")
-    followers = store(pairs.groupBy("before").agg(F.count(F.lit(1)).alias("types")), "followers")
-    numbered = followers.where(F.col("before").between(0, len(words) - 1)).toArrow()
-    types = np.zeros(len(words), dtype=np.int64)
-    types[numbered["before"].to_numpy()] = numbered["types"].to_numpy()
-    rare = counts.where(F.col("n") < total * word_share).join(followers.withColumnRenamed("before", "key"), "key")
-
-    in_trie = (F.col("n") >= total * pair_share) & F.col("before").between(0, len(words) - 1) & F.col("key").between(0, len(words) - 1)
-    found = pairs.where(in_trie).select((F.col("before") * len(words) + F.col("key")).alias("key"), "n").toArrow().sort_by("key")
-    trie = Trie.build(words, n, types, total, distinct, found["key"].to_numpy(), found["n"].to_numpy())
-    gains = _gains(pairs.where(~in_trie), rare, spark.sparkContext.broadcast((n, types)), trie.whole)
-    backoff = F.log10(DISCOUNT * F.col("types") / F.col("n"))
-    known = counts.join(followers.withColumnRenamed("before", "key"), "key", "left").select(F.lit(None).cast("long").alias("before"), "key", "n", backoff.alias("worth"))
-    model = store(known.unionByName(gains), "ngram_table")
-    discard(counts, pairs, followers)
-    path = run_dir(spark, "ngram_trie")
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
-    stream.write(trie.to_bytes())
-    stream.close()
-    spark.sparkContext.addFile(path)
-    return path.rsplit("/", 1)[-1], model
-
-
-class _Words:
-    """Just the words of a trie."""
-
-    def __init__(self, words: np.ndarray):
-        self.words = words
-
-
-def _coded(words: "Trie | _Words", hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each token or -1, the code of the token before it, and its own code: its number, or its hash where it has none."""
-    known = Trie.number(words, np.append(hashes, END))
-    code = np.where(known >= 0, known, np.append(hashes, END).view(np.int64))
-    return known[:-1], _contexts(code[:-1], first, code[-1]), code[:-1]
-
-
-def _contexts(known: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
-    """The code of the token before each one; a text begins after an end."""
-    before = np.empty_like(known)
-    before[1:] = known[:-1]
-    before[first[:-1]] = end
-    return before
-
-
-def score_texts(docs: DataFrame, file: str, model: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: number of tokens and of known ones, the unigram ``base_score`` and the model's ``score``, in log10.
+    texts = texts.toDF("text")
+    words = store(_count(texts, lambda hashes, first: hashes), "word_counts")
+    total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
+
+    def at_least(n: float) -> Frequent:
+        found = words.where(F.col("n") >= n).toArrow()
+        names = found["key"].to_numpy().view(np.uint64)
+        return Frequent(np.sort(names), found["n"].to_numpy()[np.argsort(names)])
 
-    Words and pairs of the trie are scored where they are.  The others are summed per
-    text and joined with the model's table; none that it holds has more than a bounded
-    share of the training tokens.  Every token is also the context of one, so a rare
-    word adds its back-off as often as it occurs."""
+    part = max(1, shard_tokens // 4)
+    hot = at_least(part)
+    shards = Shards(max(1, -(-total // shard_tokens)), Frequent(hot.words, -(-hot.n // part)))
 
-    names = ["id", "row", "before", "key", "n", "known", "base", "score"]
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, lengths, _ in _runs_of_tokens(batches):
+            for shard, data in _deal(hashes, lengths, shards, by_text=False):
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "data": data}], pa.schema([("shard", pa.int32()), ("data", pa.binary())]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = Trie.open(SparkFiles.get(file))
-        # The last value is for words that have no number.
-        single, backoff = np.append(np.log10((trie.counts + 0.5) / trie.whole), 0.0), np.append(trie.backoff, 0.0)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, found = 0, []
         for batch in batches:
-            column, rows = batch.column("text"), batch.column("row").to_numpy()
-            for a, b in runs(column):
-                hashes, first = tokens(column.slice(a, b - a))
-                owner, n = np.repeat(np.arange(b - a), np.diff(first)), b - a
-                known, context, code = _coded(trie, hashes, first)
-                before = np.where((context >= 0) & (context < len(trie.words)), context, -1)
-                common = known >= 0
-                alone = single[known]
-                value = alone + backoff[before]
-                both = np.flatnonzero(common & (before >= 0))
-                pair = trie.pair_scores(before[both], known[both])
-                value[both] = np.where(np.isnan(pair), value[both], pair)
-                apart = np.ones(len(hashes), dtype=bool)
-                apart[both[~np.isnan(pair)]] = False
-                sums = lambda x: np.bincount(owner, x, minlength=n)
-                rare = np.flatnonzero(~common)
-                order = rare[np.lexsort((hashes[rare], owner[rare]))]
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-                start = np.flatnonzero(new)
-                none = np.zeros(len(start))
-                many = np.diff(np.append(start, len(order)))
-                # One row for each text, then one for each of its rare words, whose key is never null.
+            for shard, data in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist()):
+                found.append(unsqueeze(data))
+        if not found:
+            return
+        names, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+        pairs, counts, first = [], [], 0
+        for held, before, word, _, n in found:
+            here = at[first : first + len(held)]
+            pairs.append(here[np.cumsum(before, dtype=np.int64)] * len(names) + here[word])
+            counts.append(n.astype(np.int64))
+            first += len(held)
+        pairs, counts = np.concatenate(pairs), np.concatenate(counts)
+        order = np.argsort(pairs)
+        start = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        pairs, counts = pairs[order[start]], np.add.reduceat(counts[order], start)
+        context = pairs // len(names)
+        # Each token is the context of one, so counts add up here but for split contexts.
+        n = np.bincount(context, counts, minlength=len(names))
+        types, split = np.bincount(context, minlength=len(names)), place(names, hot.words)
+        n[split[split >= 0]] = hot.n[split >= 0]
+        parts = [{"context": int(name), "types": int(k)} for name, k in zip(hot.words[split >= 0].view(np.int64), types[split[split >= 0]])]
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "data": pack(Trie.build(names, pairs, counts, n).parts), "split": parts}], pa.schema([("shard", pa.int32()), ("data", pa.binary()), ("split", pa.list_(pa.struct([("context", pa.int64()), ("types", pa.int64())])))]))
+
+    dealt = texts.mapInArrow(deal, "shard int, data binary").repartitionById(shards.number, "shard")
+    tries = store(dealt.mapInArrow(build, "shard int, data binary, split array<struct<context: bigint, types: bigint>>"), "ngram_tries")
+    followers = tries.select(F.inline("split")).groupBy("context").agg(F.sum("types").alias("types")).toArrow()
+    names, types = followers["context"].to_numpy().view(np.uint64), followers["types"].to_numpy()
+    order = np.argsort(names)  # every split context follows some word, so these are the same words as before
+    backoff = Frequent(hot.words, DISCOUNT * types[order] / hot.n)
+    share = spark.sparkContext.broadcast
+    return Model(words, tries.select("shard", "data"), shards, share(at_least(max(1, total * word_share))), share(backoff), total, distinct)
+
+
+def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> DataFrame:
+    """Per row: number of tokens and of known ones, the unigram ``base_score`` and the model's ``score``, in log10.
+
+    Shards answer with one sum per text and run of texts.  Pairs that end in a rare
+    word come back singly and are joined with the word's count; no rare word has more
+    than a bounded share of the training tokens."""
+    shards, frequent, split, whole = model.shards, model.frequent, model.backoff, model.whole
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, lengths, rows in _runs_of_tokens(batches):
+            n, owner = frequent.value.get(hashes, 0), np.repeat(np.arange(len(lengths)), lengths)
+            base = np.bincount(owner, np.where(n > 0, np.log10((n + 0.5) / whole), 0.0), minlength=len(lengths))
+            known = np.bincount(owner, n > 0, minlength=len(lengths)).astype(np.int64)
+            none = pa.nulls(len(lengths))
+            texts = [rows["id"], rows["row"], pa.array(lengths), pa.array(known), pa.array(base), none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())]
+            yield from pa.table(texts, names).combine_chunks().to_batches()
+            run = rows["row"][0].as_py()
+            for shard, data in _deal(hashes, lengths, shards, by_text=True):
+                pairs = [pa.nulls(1, column.type) for column in texts[:5]] + [pa.array([run]), pa.array([shard], pa.int32()), pa.array([data], pa.binary())]
+                yield pa.RecordBatch.from_arrays(pairs, names)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = Trie.build(np.zeros(0, dtype=np.uint64), *[np.zeros(0, dtype=np.int64)] * 3)
+        for batch in batches:
+            for run, data in zip(batch.column("run").to_pylist(), batch.column("data")):
+                if run is None:  # the shard's trie comes before the pairs that ask it
+                    trie = Trie(unpack(data.as_buffer()))
+                    continue
+                held, before, word, text, times = unsqueeze(data.as_py())
+                before, number, count = np.cumsum(before, dtype=np.int64), place(trie.words, held), frequent.value.get(held, 0)
+                share, left = trie.shares(number[before], number[word]), split.value.get(held, np.nan)
+                left = np.where(np.isnan(left), np.append(trie.backoff, 1.0)[number], left)[before]
+                common = count[word] > 0
+                sums = np.bincount(text, np.where(common, times * np.log10(share + left * (count[word] + 0.5) / whole), 0.0))
+                texts, rare = np.flatnonzero(sums), np.flatnonzero(~common)
+                if len(texts):
+                    yield pa.RecordBatch.from_arrays([pa.array([run]), pa.array([pack([texts.astype(np.uint32), sums[texts].astype(np.float32)])], pa.binary()), *[pa.nulls(1, pa.int64())] * 3, *[pa.nulls(1, pa.float64())] * 2], replies)
                 yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([batch.column("id").slice(a, n), pa.nulls(len(start), batch.column("id").type)]),
-                    pa.array(np.concatenate([rows[a:b], rows[a + owner[order[start]]]])),
-                    pa.nulls(n + len(start), pa.int64()),
-                    pa.array(np.concatenate([np.zeros(n, dtype=np.int64), hashes[order[start]].view(np.int64)]), mask=np.arange(n + len(start)) < n),
-                    pa.array(np.concatenate([np.diff(first), many])),
-                    pa.array(np.concatenate([sums(common), none]).astype(np.int64)),
-                    pa.array(np.concatenate([sums(alone), none])),
-                    pa.array(np.concatenate([sums(value), none])),
-                ], names)
-                (text, context, code), times = _tally(owner[apart], context[apart], code[apart])
-                none = pa.array(np.zeros(len(times)))
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(times), batch.column("id").type), pa.array(rows[a + text]), pa.array(context), pa.array(code), pa.array(times), none.cast(pa.int64()), none, none], names)
+                    pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.binary()), pa.array(run + text[rare].astype(np.int64)), pa.array(held[word[rare]].view(np.int64)),
+                    pa.array(times[rare].astype(np.int64)), pa.array(share[rare]), pa.array(left[rare])], replies)
+
+    def add(parts: pa.Table) -> pa.Table:
+        found = [unpack(data.as_buffer()) for data in parts["data"]]
+        sums = np.bincount(np.concatenate([texts for texts, _ in found]), np.concatenate([sums for _, sums in found]))
+        return pa.table({"row": np.arange(len(sums)) + parts["run"][0].as_py(), "score": sums})
 
+    names, replies = ["id", "row", "n", "known", "base", "run", "shard", "data"], ["run", "data", "row", "key", "times", "share", "left"]
+    # Rows of one partition are numbered in order, so a run needs only the number of its first row.
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    parts = store(numbered.mapInArrow(score, f"id {docs.schema[id_col].dataType.simpleString()}, row long, before long, key long, n long, known long, base double, score double"), "text_scores")
-    words = model.where("before is null").select("key", "n", "worth")
-    total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
-    rare = parts.where("before is null and key is not null").select("row", "key", F.col("n").alias("times")).join(words, "key", "left")
-    alone = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
-    rare = rare.select("row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"), alone.alias("base"), (alone + F.col("times") * F.coalesce("worth", F.lit(0.0))).alias("score"))
-    # One hash stands for both words of a pair, which makes the rows to shuffle shorter.
-    pair = F.xxhash64("before", "key").alias("pair")
-    pairs = parts.where("before is not null").select("row", pair, F.col("n").alias("times")).join(model.where("before is not null").select(pair, "worth"), "pair")
-    pairs = pairs.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("worth")).alias("score"))
-    more = rare.unionByName(pairs).groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
-    known = parts.where("key is null").join(more, "row", "left")
-    return known.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+    asked = store(numbered.mapInArrow(ask, f"id {docs.schema[id_col].dataType.simpleString()}, row long, n long, known long, base double, run long, shard int, data binary"), "text_pairs")
+    pairs = model.tries.select("shard", F.lit(None).cast("long").alias("run"), "data").unionByName(asked.where("run is not null").select("shard", "run", "data"))
+    pairs = pairs.repartitionById(shards.number, "shard").sortWithinPartitions(F.col("run").asc_nulls_first())
+    answers = store(pairs.mapInArrow(answer, "run long, data binary, row long, key long, times long, share double, left double"), "shard_answers")
+
+    common = answers.where("run is not null").groupBy("run").applyInArrow(add, "row long, score double").select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score")
+    chance = (F.coalesce("n", F.lit(0)) + 0.5) / whole
+    rare = answers.where("key is not null").join(model.words, "key", "left").select(
+        "row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.log10(chance)).alias("base"), (F.col("times") * F.log10(F.col("share") + F.col("left") * chance)).alias("score"))
+    sums = common.unionByName(rare).groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("score"))
+    return asked.where("run is null").join(sums, "row", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """log10 probability of every document under a model of four fifths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    file, model = train(docs.where(~held_out).select("text"))
-    return score_texts(docs, file, model, "doc_id", "text").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    model = train(docs.where(~held_out).select("text"))
+    return score_texts(docs, model, "doc_id", "text").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -146,22 +146,24 @@ def test_elias_fano_finds_what_it_holds():
         values = np.unique(rng.integers(0, limit, n))
         code = ngram_model.Monotone.encode(values, limit)
         asked = np.concatenate([values, rng.integers(0, limit, 500)])
-        held = set(values.tolist())
-        assert [at >= 0 for at in code.find(asked)] == [x in held for x in asked.tolist()]
+        held, none, whole = set(values.tolist()), np.zeros(len(asked), dtype=np.int64), np.full(len(asked), len(values))
+        assert [at >= 0 for at in code.find(asked, none, whole)] == [x in held for x in asked.tolist()]
+        half = whole // 2
+        assert [at >= 0 for at in code.find(asked, half, whole)] == [x in set(values[len(values) // 2 :].tolist()) for x in asked.tolist()]
         assert (code.get(np.arange(len(values))) == values).all()
 
 
 def test_language_model_prefers_known_order(spark, docs, rows):
-    file, counts = ngram_model.train(docs.select("text"))
-    scores = {r.doc_id: r for r in ngram_model.score_texts(docs, file, counts, "doc_id", "text").collect()}
+    model = ngram_model.train(docs.select("text"))
+    scores = {r.doc_id: r for r in ngram_model.score_texts(docs, model, "doc_id", "text").collect()}
     assert len(scores) == len(rows)
     assert all(r.n_tokens == len(lower(text).split()) + 1 == scores[key].n_known for key, text, *_ in rows for r in [scores[key]])
     assert sum(r.score for r in scores.values()) > sum(r.base_score for r in scores.values())
 
 
-@pytest.mark.parametrize("share", [0.0, 0.003, 2.0])
-def test_every_pair_counts_whatever_the_trie_holds(spark, docs, rows, share):
-    """Scores against plain counts, with all, some or none of the model in the trie."""
+@pytest.mark.parametrize(("share", "shard_tokens"), [(0.0, 1 << 21), (0.003, 300), (2.0, 40)])
+def test_every_pair_counts_however_the_model_is_cut(docs, rows, share, shard_tokens):
+    """Scores against plain counts, with all, some or no words known everywhere, in one shard or many with split contexts."""
     texts = {key: [None, *lower(text).split(), None] for key, text, *_ in rows}
     trained = [t for key, t in texts.items() if key % 4]
     words, pairs = Counter(w for t in trained for w in t[1:]), Counter(p for t in trained for p in zip(t, t[1:]))
@@ -171,8 +173,10 @@ def test_every_pair_counts_whatever_the_trie_holds(spark, docs, rows, share):
         alone = (words[b] + 0.5) / whole
         return (max(pairs[a, b] - 0.5, 0) + 0.5 * types[a] * alone) / words[a] if words[a] else alone
 
-    file, model = ngram_model.train(docs.where("doc_id % 4 != 0").select("text"), share, share)
-    for r in ngram_model.score_texts(docs, file, model, "doc_id", "text").collect():
+    model = ngram_model.train(docs.where("doc_id % 4 != 0").select("text"), share, shard_tokens)
+    found = ngram_model.score_texts(docs, model, "doc_id", "text").collect()
+    assert len(found) == len(rows)
+    for r in found:
         text = texts[r.doc_id]
         assert r.score == pytest.approx(sum(np.log10(chance(a, b)) for a, b in zip(text, text[1:])), rel=0.002)
         assert r.base_score == pytest.approx(sum(np.log10((words[b] + 0.5) / whole) for b in text[1:]))
@@ -208,5 +212,5 @@ def test_empty_tables(nothing):
     assert bpe.digest_tokens(bpe.encode_texts(nothing, path), path).count() == 0
     assert mixing.draw_mix(nothing).count() == 0
     assert passages.repeated_passages(nothing).count() == 0
-    file, counts = ngram_model.train(nothing.select("text"))
-    assert ngram_model.score_texts(nothing, file, counts, "doc_id", "text").count() == 0
+    model = ngram_model.train(nothing.select("text"))
+    assert ngram_model.score_texts(nothing, model, "doc_id", "text").count() == 0
