@@ -90,16 +90,16 @@ class Monotone:
     def find(self, values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The place of each value between ``begin`` and ``end``, or -1: a search for its successor among equal high parts."""
         top, rest = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
-        at = np.maximum(begin, np.where(top > 0, self._ones_before_zero(np.maximum(top - 1, 0)), 0))
+        low = np.maximum(begin, np.where(top > 0, self._ones_before_zero(np.maximum(top - 1, 0)), 0))
         end = np.minimum(end, self._ones_before_zero(top))
-        out, open_ones = np.full(len(values), -1, dtype=np.int64), np.flatnonzero(at < end)
-        while len(open_ones):
-            low = self.low[at[open_ones]].astype(np.int64)
-            hit = low == rest[open_ones]
-            out[open_ones[hit]] = at[open_ones[hit]]
-            at[open_ones] += 1
-            open_ones = open_ones[(low < rest[open_ones]) & (at[open_ones] < end[open_ones])]
-        return out
+        if not len(self.low):
+            return np.full(len(values), -1, dtype=np.int64)
+        high, last = end, len(self.low) - 1
+        while (low < high).any():
+            middle = (low + high) // 2
+            below = self.low[np.minimum(middle, last)] < rest
+            low, high = np.where(below & (low < high), middle + 1, low), np.where(below, high, middle)
+        return np.where((low < end) & (self.low[np.minimum(low, last)] == rest), low, -1)
 
 
 def quantise(values: np.ndarray, codes: int = CODES) -> tuple[np.ndarray, np.ndarray]:
