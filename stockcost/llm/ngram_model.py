@@ -259,8 +259,10 @@ def _runs_of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
         yield *map(np.concatenate, zip(*held)), pa.Table.from_batches(rows)
 
 
-def _deal(hashes: np.ndarray, lengths: np.ndarray, shards: Shards, by_text: bool) -> Iterator[tuple[int, bytes]]:
-    """Count the pairs of a run of texts, together or by text, and pack them for each shard."""
+def _deal(hashes: np.ndarray, lengths: np.ndarray, shards: Shards, frequent: np.ndarray, by_text: bool) -> Iterator[tuple[int, bytes]]:
+    """Count the pairs of a run of texts, together or by text, and pack them for each shard.
+
+    Of ``frequent`` words only the steps between their numbers are packed, of others the hashes."""
     names, at = np.unique(np.append(hashes, END), return_inverse=True)
     word, size, texts = at[:-1], len(names), len(lengths) if by_text else 1
     before = np.append(at[-1], word[:-1])
@@ -275,7 +277,14 @@ def _deal(hashes: np.ndarray, lengths: np.ndarray, shards: Shards, by_text: bool
     order = np.argsort(shard, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
         held, at = np.unique(np.concatenate([before[part], word[part]]), return_inverse=True)
-        yield int(shard[part[0]]), squeeze([names[held], np.diff(at[: len(part)], prepend=0), at[len(part) :], text[part], n[part]])
+        number = place(frequent, names[held])
+        yield int(shard[part[0]]), squeeze([np.diff(number[number >= 0], prepend=0), names[held[number < 0]], np.diff(at[: len(part)], prepend=0), at[len(part) :], text[part], n[part]])
+
+
+def _dealt(data: bytes, frequent: np.ndarray) -> list[np.ndarray]:
+    """What :func:`_deal` packed: sorted words, the numbers of contexts and of words among them, texts and counts."""
+    steps, rare, before, *others = unsqueeze(data)
+    return [np.sort(np.concatenate([frequent[np.cumsum(steps, dtype=np.int64)], rare.astype(np.uint64)])), np.cumsum(before, dtype=np.int64), *others]
 
 
 def train(texts: DataFrame, word_share: float = WORD_SHARE, shard_tokens: int = SHARD_TOKENS) -> Model:
@@ -293,24 +302,25 @@ def train(texts: DataFrame, word_share: float = WORD_SHARE, shard_tokens: int =
     part = max(1, shard_tokens // 4)
     hot = at_least(part)
     shards = Shards(max(1, -(-total // shard_tokens)), Frequent(hot.words, -(-hot.n // part)))
+    frequent = spark.sparkContext.broadcast(at_least(max(1, total * word_share)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, lengths, _ in _runs_of_tokens(batches):
-            for shard, data in _deal(hashes, lengths, shards, by_text=False):
+            for shard, data in _deal(hashes, lengths, shards, frequent.value.words, by_text=False):
                 yield pa.RecordBatch.from_pylist([{"shard": shard, "data": data}], pa.schema([("shard", pa.int32()), ("data", pa.binary())]))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, found = 0, []
         for batch in batches:
             for shard, data in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist()):
-                found.append(unsqueeze(data))
+                found.append(_dealt(data, frequent.value.words))
         if not found:
             return
         names, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
         pairs, counts, first = [], [], 0
         for held, before, word, _, n in found:
             here = at[first : first + len(held)]
-            pairs.append(here[np.cumsum(before, dtype=np.int64)] * len(names) + here[word])
+            pairs.append(here[before] * len(names) + here[word])
             counts.append(n.astype(np.int64))
             first += len(held)
         pairs, counts = np.concatenate(pairs), np.concatenate(counts)
@@ -331,8 +341,7 @@ def train(texts: DataFrame, word_share: float = WORD_SHARE, shard_tokens: int =
     names, types = followers["context"].to_numpy().view(np.uint64), followers["types"].to_numpy()
     order = np.argsort(names)  # every split context follows some word, so these are the same words as before
     backoff = Frequent(hot.words, DISCOUNT * types[order] / hot.n)
-    share = spark.sparkContext.broadcast
-    return Model(words, tries.select("shard", "data"), shards, share(at_least(max(1, total * word_share))), share(backoff), total, distinct)
+    return Model(words, tries.select("shard", "data"), shards, frequent, spark.sparkContext.broadcast(backoff), total, distinct)
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> DataFrame:
@@ -352,7 +361,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> Da
             texts = [rows["id"], rows["row"], pa.array(lengths), pa.array(known), pa.array(base), none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())]
             yield from pa.table(texts, names).combine_chunks().to_batches()
             run = rows["row"][0].as_py()
-            for shard, data in _deal(hashes, lengths, shards, by_text=True):
+            for shard, data in _deal(hashes, lengths, shards, frequent.value.words, by_text=True):
                 pairs = [pa.nulls(1, column.type) for column in texts[:5]] + [pa.array([run]), pa.array([shard], pa.int32()), pa.array([data], pa.binary())]
                 yield pa.RecordBatch.from_arrays(pairs, names)
 
@@ -363,8 +372,8 @@ def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> Da
                 if run is None:  # the shard's trie comes before the pairs that ask it
                     trie = Trie(unpack(data.as_buffer()))
                     continue
-                held, before, word, text, times = unsqueeze(data.as_py())
-                before, number, count = np.cumsum(before, dtype=np.int64), place(trie.words, held), frequent.value.get(held, 0)
+                held, before, word, text, times = _dealt(data.as_py(), frequent.value.words)
+                number, count = place(trie.words, held), frequent.value.get(held, 0)
                 share, left = trie.shares(number[before], number[word]), split.value.get(held, np.nan)
                 left = np.where(np.isnan(left), np.append(trie.backoff, 1.0)[number], left)[before]
                 common = count[word] > 0
