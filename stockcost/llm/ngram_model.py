@@ -357,10 +357,11 @@ def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> Da
             n, owner = frequent.value.get(hashes, 0), np.repeat(np.arange(len(lengths)), lengths)
             base = np.bincount(owner, np.where(n > 0, np.log10((n + 0.5) / whole), 0.0), minlength=len(lengths))
             known = np.bincount(owner, n > 0, minlength=len(lengths)).astype(np.int64)
-            none = pa.nulls(len(lengths))
-            texts = [rows["id"], rows["row"], pa.array(lengths), pa.array(known), pa.array(base), none.cast(pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())]
-            yield from pa.table(texts, names).combine_chunks().to_batches()
             run = rows["row"][0].as_py()
+            # Rows of texts pass through a shard too, so that texts are read and numbered only once.
+            to = pa.array(np.full(len(lengths), run % shards.number, dtype=np.int32))
+            texts = [rows["id"], rows["row"], pa.array(lengths), pa.array(known), pa.array(base), pa.nulls(len(lengths), pa.int64()), to, pa.nulls(len(lengths), pa.binary())]
+            yield from pa.table(texts, names).combine_chunks().to_batches()
             for shard, data in _deal(hashes, lengths, shards, frequent.value.words, by_text=True):
                 pairs = [pa.nulls(1, column.type) for column in texts[:5]] + [pa.array([run]), pa.array([shard], pa.int32()), pa.array([data], pa.binary())]
                 yield pa.RecordBatch.from_arrays(pairs, names)
@@ -368,6 +369,11 @@ def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> Da
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie.build(np.zeros(0, dtype=np.uint64), *[np.zeros(0, dtype=np.int64)] * 3)
         for batch in batches:
+            texts = batch.filter(batch.column("row").is_valid())
+            n = len(texts)
+            yield pa.RecordBatch.from_arrays([*texts.columns[:5], *(pa.nulls(n, kind) for kind in kinds)], names[:5] + replies)
+            batch = batch.filter(batch.column("data").is_valid())
+            blank = lambda n: [pa.nulls(n, column.type) for column in texts.columns[:5]]
             for run, data in zip(batch.column("run").to_pylist(), batch.column("data")):
                 if run is None:  # the shard's trie comes before the pairs that ask it
                     trie = Trie(unpack(data.as_buffer()))
@@ -378,32 +384,36 @@ def score_texts(docs: DataFrame, model: Model, id_col: str, text_col: str) -> Da
                 left = np.where(np.isnan(left), np.append(trie.backoff, 1.0)[number], left)[before]
                 common = count[word] > 0
                 sums = np.bincount(text, np.where(common, times * np.log10(share + left * (count[word] + 0.5) / whole), 0.0))
-                texts, rare = np.flatnonzero(sums), np.flatnonzero(~common)
-                if len(texts):
-                    yield pa.RecordBatch.from_arrays([pa.array([run]), pa.array([pack([texts.astype(np.uint32), sums[texts].astype(np.float32)])], pa.binary()), *[pa.nulls(1, pa.int64())] * 3, *[pa.nulls(1, pa.float64())] * 2], replies)
+                some, rare = np.flatnonzero(sums), np.flatnonzero(~common)
+                if len(some):
+                    found = pack([some.astype(np.uint32), sums[some].astype(np.float32)])
+                    yield pa.RecordBatch.from_arrays([*blank(1), pa.array([run]), pa.array([found], pa.binary()), *(pa.nulls(1, kind) for kind in kinds[2:])], names[:5] + replies)
+                at = blank(len(rare))
+                at[1] = pa.array(run + text[rare].astype(np.int64))
                 yield pa.RecordBatch.from_arrays([
-                    pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.binary()), pa.array(run + text[rare].astype(np.int64)), pa.array(held[word[rare]].view(np.int64)),
-                    pa.array(times[rare].astype(np.int64)), pa.array(share[rare]), pa.array(left[rare])], replies)
+                    *at, pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.binary()), pa.array(held[word[rare]].view(np.int64)),
+                    pa.array(times[rare].astype(np.int64)), pa.array(share[rare]), pa.array(left[rare])], names[:5] + replies)
 
     def add(parts: pa.Table) -> pa.Table:
         found = [unpack(data.as_buffer()) for data in parts["data"]]
         sums = np.bincount(np.concatenate([texts for texts, _ in found]), np.concatenate([sums for _, sums in found]))
         return pa.table({"row": np.arange(len(sums)) + parts["run"][0].as_py(), "score": sums})
 
-    names, replies = ["id", "row", "n", "known", "base", "run", "shard", "data"], ["run", "data", "row", "key", "times", "share", "left"]
+    names, replies = ["id", "row", "n", "known", "base", "run", "shard", "data"], ["run", "data", "key", "times", "share", "left"]
+    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    described = f"id {docs.schema[id_col].dataType.simpleString()}, row long, n long, known long, base double, run long"
     # Rows of one partition are numbered in order, so a run needs only the number of its first row.
     numbered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    asked = store(numbered.mapInArrow(ask, f"id {docs.schema[id_col].dataType.simpleString()}, row long, n long, known long, base double, run long, shard int, data binary"), "text_pairs")
-    pairs = model.tries.select("shard", F.lit(None).cast("long").alias("run"), "data").unionByName(asked.where("run is not null").select("shard", "run", "data"))
-    pairs = pairs.repartitionById(shards.number, "shard").sortWithinPartitions(F.col("run").asc_nulls_first())
-    answers = store(pairs.mapInArrow(answer, "run long, data binary, row long, key long, times long, share double, left double"), "shard_answers")
+    asked = numbered.mapInArrow(ask, f"{described}, shard int, data binary")
+    pairs = asked.unionByName(model.tries, allowMissingColumns=True).repartitionById(shards.number, "shard").sortWithinPartitions(F.col("run").asc_nulls_first())
+    answers = store(pairs.mapInArrow(answer, f"{described}, data binary, key long, times long, share double, left double"), "shard_answers")
 
-    common = answers.where("run is not null").groupBy("run").applyInArrow(add, "row long, score double").select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score")
+    common = answers.where("run is not null").select("run", "data").groupBy("run").applyInArrow(add, "row long, score double").select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "score")
     chance = (F.coalesce("n", F.lit(0)) + 0.5) / whole
-    rare = answers.where("key is not null").join(model.words, "key", "left").select(
+    rare = answers.where("key is not null").select("row", "key", "times", "share", "left").join(model.words, "key", "left").select(
         "row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.log10(chance)).alias("base"), (F.col("times") * F.log10(F.col("share") + F.col("left") * chance)).alias("score"))
     sums = common.unionByName(rare).groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("score"))
-    return asked.where("run is null").join(sums, "row", "left").select(
+    return answers.where("n is not null").select("id", "row", "n", "known", "base").join(sums, "row", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_tokens"), (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), F.coalesce("score", F.lit(0.0)).alias("score"))
 
