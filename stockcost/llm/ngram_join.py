@@ -11,8 +11,10 @@ Relations between sets save most comparisons:
 * In every list each set is first compared with the list's leader, its smallest
   id.  Sets linked with one leader share its component, so their answers follow
   from the leader's and they are not compared with each other.
-* What is left are lists that span several components.  They are sorted by set
-  size and read in blocks: blocks whose sizes are too far apart are skipped, and
+* What is left are lists that span several components.  Each set is compared with
+  the nearest one of another component first; only then are all pairs compared
+  that are still in different components.  The lists are sorted by set size
+  and read in blocks: blocks whose sizes are too far apart are skipped, and
   a bitmap of each set, which bounds the difference of two sets from below, rules
   out nearly all other pairs.
 
@@ -191,8 +193,10 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side(full, "a"), "a").join(side(full, "b"), "b").where(_links(percent)("items_a", "items_b")).select("a", "b")
 
 
-def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list in different components that sizes and bitmaps leave possible."""
+def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int, closest: bool = False) -> DataFrame:
+    """Pairs of one list in different components that sizes and bitmaps leave possible.
+
+    With ``closest``, each set of a list is paired only with the nearest of the sets after it."""
     # Leaders have been compared with their whole lists already.
     rows = lists.where("id > leader").select("token", "id").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
@@ -200,12 +204,16 @@ def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, perce
     mixed = mixed.where("low < high").groupBy("low", "high", "members", "who").agg(F.min("token").alias("token")).select("token")
     rows = rows.join(mixed, "token", "left_semi").join(sets.select("id", "n", "bits"), "id")
 
+    def pair(p: np.ndarray, q: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
+
     def compare(members: pa.Table) -> Iterator[pa.RecordBatch]:
         members = members.sort_by([("n", "ascending"), ("id", "ascending")])
         ids, n, part = (members[c].to_numpy() for c in ("id", "n", "component"))
         bits = Bitmaps(members["bits"])
         for i in range(0, len(ids), BLOCK):
             a = slice(i, i + BLOCK)
+            share, partner = np.full(len(ids[a]), np.inf), np.zeros(len(ids[a]), dtype=np.int64)
             for j in range(i, len(ids), BLOCK):
                 b = slice(j, j + BLOCK)
                 if 100 * n[a][-1] < percent * n[b][0]:
@@ -215,10 +223,19 @@ def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, perce
                     open_pairs = np.triu(open_pairs, 1)
                 x, y = np.nonzero(open_pairs)
                 x, y = x + i, y + j
-                ok = _reachable(n[x] + n[y], bits.differ(x, bits, y), percent)
-                if ok.any():
-                    p, q = ids[x[ok]], ids[y[ok]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
+                differ = bits.differ(x, bits, y)
+                ok = _reachable(n[x] + n[y], differ, percent)
+                x, y, apart = x[ok], y[ok], differ[ok] / (n[x] + n[y])[ok]
+                if closest:
+                    order = np.lexsort((ids[y], apart, x))
+                    order = order[np.append(True, np.diff(x[order]) > 0)[: len(order)]]
+                    order = order[apart[order] < share[x[order] - i]]
+                    share[x[order] - i], partner[x[order] - i] = apart[order], y[order]
+                elif len(x):
+                    yield pair(ids[x], ids[y])
+            found = np.flatnonzero(share < np.inf)
+            if len(found):
+                yield pair(ids[found + i], ids[partner[found]])
 
     def compare_all(members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(compare(members), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
@@ -237,6 +254,9 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with_leader = lists.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = store(verify(with_leader, sets, percent), "links")
     parts = components(links)
+    # Nearest sets first: their links join most components, so few pairs are left to compare in full.
+    links = links.unionByName(store(verify(across_components(lists, sets, parts, percent, closest=True), sets, percent), "links"))
+    parts = components(links)
     links = links.unionByName(verify(across_components(lists, sets, parts, percent), sets, percent))
     discard(lists)
     parts = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))

@@ -214,3 +214,21 @@ def test_empty_tables(nothing):
     assert passages.repeated_passages(nothing).count() == 0
     model = ngram_model.train(nothing.select("text"))
     assert ngram_model.score_texts(nothing, model, "doc_id", "text").count() == 0
+
+
+def test_near_copies_are_joined_without_all_their_pairs(spark, monkeypatch):
+    """Two made-up halves lead every index list but link with no copy, so the copies have to find each other."""
+    base = prose(70, 300).split()
+    copies = [" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in range(5, 285, 7)]
+    texts = [" ".join(base[:155]), " ".join(base[145:]), *copies]
+    compared, across = [], ngram_join.across_components
+
+    def count(*args, **options):
+        pairs = across(*args, **options)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "across_components", count)
+    found = ngram_join.link_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1} | {i + 2: 2 for i in range(len(copies))}
+    assert 0 < sum(compared) < len(copies) * (len(copies) - 1) // 4
