@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcost.schema import Ledger
+from stockcost.session import store
 
 
 def clean_headers(header: DataFrame) -> DataFrame:
@@ -56,6 +57,24 @@ def clean_lines(line: DataFrame) -> DataFrame:
     )
 
 
+def _lines_by_document(line: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_lines`, partitioned by ``header_id`` for the join with the documents.
+
+    Copies of a line name the same document, so they meet there.  Line ids that
+    occur under several documents are looked for by hash; only those are grouped by line."""
+    ids = line.select(F.xxhash64(F.lower("line_id")).alias("_id"), F.hash(F.lower("header_id")).alias("_doc"))
+    several = store(ids.groupBy("_id").agg(F.min("_doc").alias("_a"), F.max("_doc").alias("_b")).where("_a <> _b").select("_id"), "shared_ids")
+    shared = None
+    if not several.isEmpty():
+        line = line.withColumn("_id", F.xxhash64(F.lower("line_id")))
+        shared = clean_lines(line.join(several, "_id", "left_semi"))
+        line = line.join(several, "_id", "left_anti")
+    lower = line.withColumns({"line_id": F.lower("line_id"), "header_id": F.lower("header_id")})
+    pick = F.min(F.struct("item_id", "quantity", "cost")).alias("_m")
+    lines = lower.repartition("header_id").groupBy("header_id", "line_id").agg(pick).select("line_id", "header_id", "_m.*")
+    return lines if shared is None else lines.unionByName(shared)
+
+
 def purchase_lots(ledger: Ledger, header_filter: Column | None = None) -> DataFrame:
     """Lines joined to their documents: one row per lot.
 
@@ -74,7 +93,7 @@ def purchase_lots(ledger: Ledger, header_filter: Column | None = None) -> DataFr
         # can be dropped before de-duplication instead of after the join.
         ids = raw.select(F.lower("header_id").alias("_doc")).distinct()
         line_rows = line_rows.join(ids, F.lower(line_rows["header_id"]) == ids["_doc"], "left_semi")
-    lines = clean_lines(line_rows)
+    lines = _lines_by_document(line_rows)
     return lines.join(headers, "header_id").select(
         "line_id", "header_id", "unit_id", "business_date", "entered_at", "item_id", "quantity", "cost"
     )

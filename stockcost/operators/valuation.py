@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from stockcost.functions.columns import ratio6
 from stockcost.operators.asof import asof
-from stockcost.operators.layers import TAKEN, LotIndex, fifo_layers, layer_sums
+from stockcost.operators.layers import TAKEN, LotIndex, explained
 from stockcost.schema import RESULT_COST
 
 REQ_KEY = ["unit_id", "item_id", "count_date"]
@@ -139,9 +139,7 @@ def cost_counts(
     if rule not in ("ledger", "period"):
         raise ValueError("rule must be 'ledger' or 'period'")
     floor = "prev_date" if rule == "period" else None
-    positions, layers = fifo_layers(index, requests, floor_col=floor)
-    sums = layer_sums(layers, REQ_KEY)
-    df = positions.join(sums, REQ_KEY, "left")
+    df = explained(index, requests, floor)
     method, cost = (ledger_branches if rule == "ledger" else period_branches)()
     context = F.concat_ws(" ", F.lit("unit"), F.col("unit_id"), F.lit("item"), F.col("item_id"), F.lit("date"), F.col("count_date").cast("string"))
     df = df.withColumn("method", method)

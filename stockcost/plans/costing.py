@@ -211,7 +211,7 @@ def fifo_cost_all_units(
     index = index_lots(purchase_lots(ledger, F.col("business_date") < d), wanted=items)
     inventory = ledger.inventory.where(F.col("business_date") <= d)
     pairs = (
-        index.chunks.select("unit_id", "item_id")
+        index.lots.select("unit_id", "item_id")
         .unionByName(inventory.join(items, "item_id", "left_semi").select("unit_id", "item_id"))
         .distinct()
     )

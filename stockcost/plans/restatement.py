@@ -11,9 +11,9 @@ counts inside its lateness window only.
 For those counts the FIFO walk is corrected exactly instead of re-run over the
 history: with ``X(l)`` the quantity of missing lots newer than lot ``l``,
 ``l`` is kept "then" when ``S(l) + X(l) > total(D) - B`` (see
-``stockcost.operators.layers``), so candidates come from the same chunk
-lookup with the threshold lowered by the missing positive quantity, and each
-candidate is tested against the missing lots of its own count.
+``stockcost.operators.layers``).  So the lots that explain the count and the
+missing positive quantity together hold all that is kept then or now, and one
+running sum over them gives both costs.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockcost.functions.columns import null_safe_differs
-from stockcost.operators.asof import asof
 from stockcost.operators.clean import purchase_lots
 from stockcost.operators.intervals import points_in_ranges
-from stockcost.operators.layers import KEY, RUN, TAKEN, index_lots, lot_positions
-from stockcost.operators.valuation import ledger_branches, cost_counts
+from stockcost.operators.layers import KEY, RUN, TAKEN, VALUE, index_lots, newest_lots, store_lots
+from stockcost.operators.valuation import ledger_branches
 from stockcost.plans.costing import count_requests_of
 from stockcost.schema import RESULT_COST, read_ledger
+from stockcost.session import store
 
 REQ = ["unit_id", "item_id", "count_date"]
 
@@ -45,87 +45,47 @@ def restatement_after_late_documents(spark: SparkSession, path: str) -> DataFram
     """Counts whose FIFO cost or method as computed the day after the count
     differs from the cost with every document included."""
     ledger = read_ledger(spark, path)
-    index = index_lots(purchase_lots(ledger))
+    lots = store_lots(purchase_lots(ledger), "entered_at")
     counts = count_requests_of(ledger.inventory)
 
-    # Lots missing from the cut-off valuation of some later count.
-    late = index.ranked.withColumn("_known", known_from(F.col("entered_at"))).where(
-        F.col("_known") > F.date_add("business_date", 1)
-    )
     # Each late lot is missing at the counts dated inside its lateness window.
-    gaps = late.select(
+    gaps = lots.select(
         *KEY,
-        F.col("line_id").alias("_miss_line"),
-        F.col("_r").alias("_miss_r"),
         F.col("quantity").alias("_miss_q"),
         (F.unix_date("business_date") + 1).alias("_from"),
-        (F.unix_date("_known") - 1).alias("_to"),
-    )
-    missing = points_in_ranges(counts.select(*REQ), gaps, KEY, F.unix_date("count_date"), F.col("_from"), F.col("_to")).drop("_from", "_to")
+        (F.unix_date(known_from(F.col("entered_at"))) - 1).alias("_to"),
+    ).where("_from <= _to")
+    missing = points_in_ranges(counts.select(*REQ), gaps, KEY, F.unix_date("count_date"), F.col("_from"), F.col("_to"))
     per_count = missing.groupBy(*REQ).agg(
-        F.sum("_miss_q").alias("_x_all"),
         F.sum(F.greatest(F.col("_miss_q"), F.lit(0))).alias("_x_pos"),
-        F.count(F.lit(1)).alias("_x_n"),
+        (F.count(F.lit(1)) + 1).alias("_x_n"),
     )
-    affected = counts.join(per_count, REQ)
-    positions = lot_positions(index, affected)
+    affected = store(counts.join(per_count, REQ).withColumn("_reach", (F.col("base_quantity") + F.col("_x_pos")).cast(RUN)), "restated_counts")
 
-    # Candidate chunks: threshold lowered by the missing positive quantity.
-    work = positions.where(F.col("base_quantity").isNotNull() & F.col("_n_no").isNotNull()).withColumn(
-        "_t", (F.col("_total") - F.col("base_quantity")).cast(RUN)
-    ).withColumn("_t_low", (F.col("_t") - F.col("_x_pos")).cast(RUN))
-    work = asof(
-        work, index.chunks, KEY, "_t_low", F.col("_pm_end").cast(RUN), [F.col("_chunk_no").alias("_k_no")],
-        direction="forward", strict=True, tie="_chunk_no",
-    )
-    chunk_keys = index.chunks.select(*KEY, "_chunk_no", F.col("business_date").alias("_lot_date"), "_pfx")
-    lots = index.ranked.select(
-        *KEY, F.col("business_date").alias("_lot_date"), "_pfx", "line_id", "quantity", "cost", "_s", "_r"
-    )
-    cand = (
-        work.where(F.col("_k_no").isNotNull() & (F.col("_k_no") <= F.col("_n_no")))
-        .select(*REQ, "base_quantity", "_total", "_t", F.explode(F.sequence("_k_no", "_n_no")).alias("_chunk_no"))
-        .join(chunk_keys, [*KEY, "_chunk_no"])
-        .join(lots, [*KEY, "_lot_date", "_pfx"])
-        .join(missing.select(*REQ, F.col("_miss_line").alias("line_id")), [*REQ, "line_id"], "left_anti")
-    )
-    # Quantity of this count's missing lots newer than each candidate: one
-    # running sum over both, newest first.
+    # The newest lot known then is among the newest (missing + 1) ones.
+    positions, reached = newest_lots(index_lots(lots), affected, "_reach", "_x_n", ["entered_at"])
     newest_first = Window.partitionBy(*REQ).orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gone = missing.select(*REQ, F.col("_miss_r").alias("_r"), "_miss_q")
-    both = cand.unionByName(gone, allowMissingColumns=True)
-    newer = F.coalesce(F.sum("_miss_q").over(newest_first), F.lit(0))
-    layers = (
-        both.withColumn("_before", (F.col("_total") - F.col("_s") - newer).cast(RUN))
-        .where(F.col("line_id").isNotNull() & (F.col("_before") < F.col("base_quantity")))
-        .withColumn("taken", F.least(F.col("quantity"), F.col("base_quantity") - F.col("_before")).cast(TAKEN))
-    )
-    sums = layers.groupBy(*REQ).agg(
-        F.sum("taken").cast(TAKEN).alias("_T"),
-        F.sum(F.col("taken") * F.col("cost")).cast("decimal(38,4)").alias("_V"),
-    )
+    late = known_from(F.col("entered_at")) > F.col("count_date")
+    newer = F.coalesce(F.sum(F.when(late, F.col("quantity"))).over(newest_first), F.lit(0))
+    ahead = F.col("_total") - F.col("_s")
+    reached = reached.withColumns({"_late": late, "_now": ahead.cast(RUN), "_then": (ahead - newer).cast(RUN)})
 
-    # Newest lot before the count that was known then: among the newest
-    # (missing + 1) lots, which lie in the last (missing + 1) chunks.
-    tail = (
-        positions.where(F.col("_n_no").isNotNull())
-        .select(*REQ, F.explode(F.sequence(F.greatest(F.col("_n_no") - F.col("_x_n"), F.lit(1)), F.col("_n_no"))).alias("_chunk_no"))
-        .join(chunk_keys, [*KEY, "_chunk_no"])
-        .join(lots, [*KEY, "_lot_date", "_pfx"])
-        .where(F.col("_lot_date") < F.col("count_date"))
-        .join(missing.select(*REQ, F.col("_miss_line").alias("line_id")), [*REQ, "line_id"], "left_anti")
-        .groupBy(*REQ)
-        .agg(F.max_by("cost", "_r").alias("_last_cost"))
-    )
-    then = positions.drop("_last_cost").join(sums, REQ, "left").join(tail, REQ, "left")
-    method, cost = ledger_branches()
-    then = then.withColumn("method_then", method).withColumn("cost_then", cost.cast(RESULT_COST))
+    def sums(before: str, known: Column) -> list[Column]:
+        kept = known & (F.col(before) < F.col("base_quantity"))
+        taken = F.when(kept, F.least(F.col("quantity"), F.col("base_quantity") - F.col(before)).cast(TAKEN))
+        return [F.sum(taken).cast(TAKEN).alias(f"_T{before}"), F.sum(taken * F.col("cost")).cast(VALUE).alias(f"_V{before}")]
 
-    now = cost_counts(index, counts.join(per_count.select(*REQ), REQ, "left_semi"), on_error="null").select(
-        *REQ, F.col("fifo_cost").alias("cost_now"), F.col("method").alias("method_now")
+    explained = reached.groupBy(*REQ).agg(
+        *sums("_now", F.lit(True)),
+        *sums("_then", ~F.col("_late")),
+        F.max_by("cost", F.when(~F.col("_late"), F.col("_r"))).alias("_last_cost_then"),
     )
-    out = then.select(*REQ, "cost_then", "method_then").join(now, REQ)
-    return out.where(
+    both = positions.withColumnRenamed("_last_cost", "_last_cost_now").join(explained, REQ, "left")
+    method, cost = ledger_branches()
+    for at in ("then", "now"):
+        both = both.withColumns({"_T": F.col(f"_T_{at}"), "_V": F.col(f"_V_{at}"), "_last_cost": F.col(f"_last_cost_{at}")})
+        both = both.withColumns({f"cost_{at}": cost.cast(RESULT_COST), f"method_{at}": method})
+    return both.where(
         null_safe_differs(F.col("cost_then"), F.col("cost_now")) | null_safe_differs(F.col("method_then"), F.col("method_now"))
     ).select(
         "unit_id", F.col("count_date").alias("business_date"), "item_id", "cost_then", "method_then", "cost_now", "method_now"
