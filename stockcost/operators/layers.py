@@ -199,7 +199,7 @@ def _ranges(
     """Requests with the range of lots that explains them, and the lots of those ranges that must be expanded.
 
     Adds ``_t`` (the threshold of ``S``), ``_k`` (the first lot above it), ``_start`` (the first lot of the
-    range, NULL if it is empty) and ``_expand``.  A range holds at least the newest ``newest_col`` lots."""
+    range, NULL if it is empty) and ``_expand``.  Ranges may begin before the floor.  A range holds at least the newest ``newest_col`` lots."""
     rows = _with_lots(index, requests, date_col, floor_col, more)
     is_lot = F.col("_tag") == _LOT
     rows = rows.withColumn("_t", F.when(~is_lot, F.col("_s") - F.col(f"_req.{base_col}")).cast(RUN))
@@ -208,8 +208,7 @@ def _ranges(
     down = Window.partitionBy(*KEY).orderBy(F.desc("_high"), "_tag", F.desc("_r")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.last(F.when(is_lot, F.struct("_r", "_s", "_v", (F.col("_back") - F.col("_odd").cast("int")).alias("_back"), "quantity", "cost")), ignorenulls=True).over(down)
     rows = rows.withColumn("_k", F.when(F.col("_t").isNotNull(), first))
-    start = F.greatest(F.col("_k._r"), F.coalesce(F.col("_floor._r"), F.lit(0)) + 1)
-    rows = rows.withColumn("_start", F.when(F.col("_k").isNotNull() & (start <= F.col("_r")), start))
+    rows = rows.withColumn("_start", F.when(F.col("_k._r") <= F.col("_r"), F.col("_k._r")))
     if newest_col is not None:
         newest = F.greatest(F.col("_r") - F.col(f"_req.{newest_col}") + 1, F.lit(1))
         rows = rows.withColumn("_start", F.when(~is_lot & (newest <= F.col("_r")), F.least("_start", newest)))
@@ -221,17 +220,23 @@ def _ranges(
     return store(rows, "lot_ranges") if index.keep else rows
 
 
+def _floor_rank() -> Column:
+    """How many lots lie at or below a request's floor."""
+    return F.coalesce(F.col("_floor._r"), F.lit(0))
+
+
 def _expanded(rows: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Each request that is to be expanded, as stored in ``_req``, with the lots of its range."""
-    asked = rows.where("_expand").select(*KEY, "_req", F.col("_s").alias("_total"), "_t", F.explode(F.sequence("_start", "_r")).alias("_r"))
+    asked = rows.where("_expand").select(*KEY, "_req", F.col("_s").alias("_total"), "_t", _floor_rank().alias("_below"), F.explode(F.sequence("_start", "_r")).alias("_r"))
     lots = rows.where(F.col("_tag") == _LOT).select(*KEY, "_r", "line_id", F.col("_day").alias("lot_date"), "quantity", "cost", "_s", *more)
     return asked.join(lots, [*KEY, "_r"])
 
 
-def _kept(rows: DataFrame, requests: DataFrame, base_col: str) -> DataFrame:
-    """Kept lots of the requests that are to be expanded."""
+def _kept(rows: DataFrame, requests: DataFrame, base_col: str, floored: bool) -> DataFrame:
+    """Kept lots of the requests that are to be expanded; if ``floored``, only those after the floor."""
     before = (F.col("_total") - F.col("_s")).cast(RUN)
-    return _expanded(rows).where(F.col("_s") > F.col("_t")).select(
+    lots = _expanded(rows).where(F.col("_s") > F.col("_t"))
+    return (lots.where(F.col("_r") > F.col("_below")) if floored else lots).select(
         *[c if c in KEY else F.col(f"_req.{c}").alias(c) for c in requests.columns],
         "line_id",
         "lot_date",
@@ -274,23 +279,29 @@ def fifo_layers(
     (this lot and all ahead of it), ``before`` and ``taken``.
     """
     rows = _ranges(index, requests, date_col, base_col, floor_col, expand_all=True)
-    return _positions(rows, requests), _kept(rows, requests, base_col)
+    return _positions(rows, requests), _kept(rows, requests, base_col, floor_col is not None)
 
 
-def explained(index: LotIndex, requests: DataFrame, floor_col: str | None = None) -> DataFrame:
+def explained(index: LotIndex, requests: DataFrame, floor_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``lot_positions`` of each request with ``_T`` and ``_V``, quantity and exact value of its kept lots.
 
-    Both are NULL without a kept lot.  Takes the same requests as :func:`fifo_layers`."""
+    Both are NULL without a kept lot.  Takes the same requests as :func:`fifo_layers`.  The first
+    table counts all kept lots, the second one only those after the request's floor."""
     rows = _ranges(index, requests, "count_date", "base_quantity", floor_col, expand_all=False)
+    return _sums(rows, requests, floored=False), _sums(rows, requests, floored=True)
+
+
+def _sums(rows: DataFrame, requests: DataFrame, floored: bool) -> DataFrame:
+    below = _floor_rank() if floored else F.lit(0)
     # The first lot gives what is left for it; those after it are kept whole.
-    part = F.least(F.col("_k.quantity"), F.col("_k._s") - F.col("_t"))
-    from_first = F.col("_start") == F.col("_k._r")
-    whole = F.col("_start").isNotNull() & ~F.col("_expand")
+    part = F.least(F.col("_k.quantity"), F.col("_k._s") - F.col("_t")).cast(TAKEN)
+    from_first = F.col("_k._r") > below
+    whole = F.col("_start").isNotNull() & (below < F.col("_r")) & ~F.col("_expand")
     quantity = F.when(from_first, F.col("_s") - F.col("_k._s") + part).otherwise(F.col("_s") - F.col("_floor._s"))
-    value = F.when(from_first, F.col("_v") - F.col("_k._v") + part.cast(TAKEN) * F.col("_k.cost")).otherwise(F.col("_v") - F.col("_floor._v"))
+    value = F.when(from_first, F.col("_v") - F.col("_k._v") + part * F.col("_k.cost")).otherwise(F.col("_v") - F.col("_floor._v"))
     placed = _positions(rows, requests, F.when(whole, quantity).cast(TAKEN).alias("_T0"), F.when(whole, value).cast(VALUE).alias("_V0"))
     key = [*KEY, "count_date"]
-    sums = layer_sums(_kept(rows, requests, "base_quantity"), key)
+    sums = layer_sums(_kept(rows, requests, "base_quantity", floored), key)
     return placed.join(sums, key, "left").withColumns({"_T": F.coalesce("_T0", "_T"), "_V": F.coalesce("_V0", "_V")}).drop("_T0", "_V0", "_layers")
 
 

@@ -139,7 +139,17 @@ def cost_counts(
     if rule not in ("ledger", "period"):
         raise ValueError("rule must be 'ledger' or 'period'")
     floor = "prev_date" if rule == "period" else None
-    df = explained(index, requests, floor)
+    df = explained(index, requests, floor)[rule == "period"]
+    return _priced(df, rule, on_error, keep)
+
+
+def cost_counts_by_both_rules(index: LotIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``cost_counts`` under the costing query's rule and under the written method, from one pass over the lots."""
+    ledger, period = explained(index, requests, "prev_date")
+    return _priced(ledger, "ledger", "null", None), _priced(period, "period", "null", None)
+
+
+def _priced(df: DataFrame, rule: str, on_error: str, keep: list[str] | None) -> DataFrame:
     method, cost = (ledger_branches if rule == "ledger" else period_branches)()
     context = F.concat_ws(" ", F.lit("unit"), F.col("unit_id"), F.lit("item"), F.col("item_id"), F.lit("date"), F.col("count_date").cast("string"))
     df = df.withColumn("method", method)

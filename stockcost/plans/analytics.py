@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stockcost.functions.columns import money2, null_safe_differs, ratio6, stock_value
 from stockcost.operators.clean import purchase_lots
-from stockcost.operators.layers import TAKEN, VALUE, fifo_layers, index_lots, lot_positions
-from stockcost.operators.valuation import cost_counts
+from stockcost.operators.layers import TAKEN, VALUE, fifo_layers, index_lots, lot_positions, store_lots
+from stockcost.operators.valuation import cost_counts, cost_counts_by_both_rules
 from stockcost.plans.costing import all_count_costs, count_requests_of
 from stockcost.schema import RESULT_COST, read_ledger
 
@@ -220,10 +220,10 @@ def stock_valuation_by_count(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _costs_by_both_rules(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Every count's cost under the costing query's rule and under the written method, from one lot index."""
+    """Every count's cost under the costing query's rule and under the written method."""
     ledger = read_ledger(spark, path)
-    index = index_lots(purchase_lots(ledger))
-    return tuple(_as_counts(all_count_costs(ledger, rule=rule, index=index)) for rule in ("ledger", "period"))
+    both = cost_counts_by_both_rules(index_lots(purchase_lots(ledger)), count_requests_of(ledger.inventory))
+    return _as_counts(both[0]), _as_counts(both[1])
 
 
 def cost_method_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -247,8 +247,12 @@ def rule_differences(spark: SparkSession, path: str) -> DataFrame:
 def same_day_lot_ties(spark: SparkSession, path: str) -> DataFrame:
     """Counts whose FIFO cost depends on how same-day purchases are ordered:
     the default walk (line id descending) against line id ascending."""
-    desc = count_costs(spark, path, same_day="desc").select(*COUNT_KEY, F.col("fifo_cost").alias("cost_desc"))
-    asc = count_costs(spark, path, same_day="asc").select(*COUNT_KEY, F.col("fifo_cost").alias("cost_asc"))
+    ledger = read_ledger(spark, path)
+    lots = store_lots(purchase_lots(ledger))
+    desc, asc = (
+        _as_counts(all_count_costs(ledger, index=index_lots(lots, same_day=order))).select(*COUNT_KEY, F.col("fifo_cost").alias(f"cost_{order}"))
+        for order in ("desc", "asc")
+    )
     return desc.join(asc, COUNT_KEY).where(null_safe_differs(F.col("cost_desc"), F.col("cost_asc")))
 
 

@@ -11,7 +11,7 @@ from stockcost.functions.columns import unit_cost2
 from stockcost.operators.asof import asof
 from stockcost.operators.clean import clean_headers, clean_lines, purchase_lots
 from stockcost.operators.intervals import points_in_ranges
-from stockcost.operators.layers import KEY, TAKEN, fifo_layers, index_lots
+from stockcost.operators.layers import KEY, TAKEN, fifo_layers, index_lots, store_lots
 from stockcost.operators.ranking import rank_all
 from stockcost.operators.valuation import cost_counts
 from stockcost.plans.analytics import consumption_cost
@@ -119,10 +119,10 @@ def cycle_count_classes(spark: SparkSession, path: str, a_share: str = "0.80", b
 def trace_purchase_lots(spark: SparkSession, path: str) -> DataFrame:
     """How long every purchase lot stayed in stock, by the stock counts after it, and what is left of it."""
     ledger = read_ledger(spark, path)
-    index = index_lots(purchase_lots(ledger))
+    index = index_lots(store_lots(purchase_lots(ledger)))
     _, layers = fifo_layers(index, count_requests_of(ledger.inventory))
     stays = layers.groupBy("line_id").agg(F.max(F.struct("count_date", "taken")).alias("stay"))
-    lots = index.ranked.where("quantity > 0").select("line_id", *KEY, "business_date", "quantity").join(stays, "line_id", "left")
+    lots = index.lots.where("quantity > 0").select("line_id", *KEY, "business_date", "quantity").join(stays, "line_id", "left")
     lots = lots.withColumn("since", F.coalesce("stay.count_date", "business_date"))
     # Lots of one day share their lookup, so a hot item's window holds days, not lots.
     after = asof(lots.select(*KEY, "since").distinct(), ledger.inventory, KEY, "since", "business_date", [F.col("business_date").alias("gone_by")], direction="forward")

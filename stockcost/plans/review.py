@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockcost.functions.columns import average_with, money2, stock_value
 from stockcost.operators.asof import asof
 from stockcost.operators.clean import purchase_lots
-from stockcost.operators.layers import KEY, TAKEN, VALUE, index_lots
+from stockcost.operators.layers import KEY, TAKEN, VALUE, index_lots, store_lots
 from stockcost.operators.valuation import cost_counts
 from stockcost.plans.analytics import implied_consumption, monthly_averages, since_previous
 from stockcost.plans.costing import count_requests_of
@@ -72,13 +72,13 @@ def stock_write_down(spark: SparkSession, path: str) -> DataFrame:
     """How much to write down per unit and count date where the latest purchase
     price is below the FIFO cost; gains on other items do not offset it."""
     ledger = read_ledger(spark, path)
-    index = index_lots(purchase_lots(ledger))
+    index = index_lots(store_lots(purchase_lots(ledger)))
     costs = cost_counts(index, count_requests_of(ledger.inventory), on_error="null").select(
         *KEY, "count_date", F.col("base_quantity").alias("quantity"), "fifo_cost"
     )
     # One price per day, so no item's whole history is sorted in one task.
     prices = (
-        index.ranked.where((F.col("quantity") > 0) & (F.col("cost") > 0))
+        index.lots.where((F.col("quantity") > 0) & (F.col("cost") > 0))
         .groupBy(*KEY, "business_date")
         .agg(F.max_by("cost", "line_id").alias("price"))
     )
