@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from stockcost.operators.clean import purchase_lots
-from stockcost.operators.layers import fifo_layers, index_lots
+from stockcost.operators.layers import fifo_layers, index_lots, lot_positions
 from stockcost.operators.valuation import cost_counts
 from stockcost.plans.costing import count_requests_of
 from stockcost.schema import read_ledger
@@ -60,3 +60,9 @@ def test_wanted_items_never_gather_lots_by_item(spark, data_dir):
     assert next(line for line in tree[semi + 1 :] if "Aggregate" in line).count("_pfx")
     exchanges = [line for line in tree[semi:] if "Exchange hashpartitioning" in line]
     assert "unit_id" in exchanges[0] and "_pfx" in exchanges[1]
+
+
+def test_lots_are_shuffled_once_to_place_counts(spark, data_dir):
+    lots = spark.createDataFrame([], "unit_id int, item_id int, business_date date, line_id string, quantity decimal(12,2), cost decimal(8,2)")
+    requests = spark.createDataFrame([], "unit_id int, item_id int, count_date date")
+    assert _plan(lot_positions(index_lots(lots, keep=False), requests)).count("Exchange hashpartitioning") == 1
