@@ -3,14 +3,17 @@
 A text's strength is a weighted sum of features of its characters, words and
 lines.  The probability that a good text beats a bad one is the logistic
 function of the difference of their strengths, so the weights come from a
-logistic loss on feature differences.  The strength below which the share of bad
-labels lies among the labelled texts becomes the threshold: it has the score 0.7.
+logistic loss on feature differences.  Every labelled text is in several pairs: texts
+are dealt into blocks, and Newton's method adds up slopes over all blocks.  The
+strength below which the share of bad labels lies among the labelled texts becomes
+the threshold: it has the score 0.7.
 
 Null and empty texts have all features 0 and get a score like any other text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +24,11 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from stockcost.llm.words import hash_words, runs
+from stockcost.session import discard, store
 
-# At most this many labelled texts, taken in the order of a hash of their id, train the model.
-TRAINING_TEXTS = 20_000
-PAIRS = 100_000
+# Texts of each kind in a block, and the pairs that each text of the commoner kind is in.
+BLOCK_TEXTS = 250
+PARTNERS = 8
 THRESHOLD_SCORE = 0.7
 
 _KINDS = {
@@ -107,47 +111,104 @@ class Ranker(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)), -500, 500)))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4, steps: int = 30) -> Ranker:
-    """Fit a Bradley-Terry model to random pairs of a good and a bad text by Newton's method.
+@arrow_udf(T.ArrayType(T.FloatType()))
+def feature_column(texts: pa.Array) -> pa.Array:
+    """The features of each text."""
+    values = text_features(texts)
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_FEATURES, dtype=np.int32), pa.array(values.ravel(), pa.float32()))
+
+
+def pair_blocks(texts: DataFrame, good: int, bad: int, size: int = BLOCK_TEXTS) -> DataFrame:
+    """Deal all texts into blocks with about ``size`` of the commoner kind and as many, or all, of the rarer one.
+
+    A text of the rarer kind is in several blocks where its kind would not fill them.  One row per block, with the packed features of its ``good`` and ``bad`` texts."""
+    many, few = max(good, bad), min(good, bad)
+    blocks = -(-many // size)
+    copies = min(blocks, -(-many // few))
+    rare = F.col("label") == (0 if good >= bad else 1)
+    turn = F.explode(F.sequence(F.lit(0), F.when(rare, copies - 1).otherwise(0)))
+    dealt = texts.withColumn("hash", F.xxhash64("id", "features")).select("*", turn.alias("turn"))
+    dealt = dealt.select("hash", "label", "features", F.pmod(F.pmod("hash", F.lit(blocks)) + F.col("turn") * (blocks // copies), F.lit(blocks)).alias("block"))
+
+    def pack(members: pa.Table) -> pa.Table:
+        members = members.sort_by("hash").combine_chunks()
+        features = np.array(members["features"].to_pylist(), dtype=np.float32)
+        label = members["label"].to_numpy()
+        return pa.table({"good": [features[label == 1].tobytes()], "bad": [features[label == 0].tobytes()]})
+
+    return dealt.groupBy("block").applyInArrow(pack, "good binary, bad binary")
+
+
+def fit_pairs(blocks: DataFrame, penalty: float = 1e-4, steps: int = 30) -> np.ndarray:
+    """Weights of a Bradley-Terry model of the pairs of a good and a bad text in each block, by Newton's method."""
+    weights = np.zeros(N_FEATURES)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, slope, curve = 0, np.zeros(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+        for batch in batches:
+            for kinds in zip(batch.column("good"), batch.column("bad")):
+                good, bad = (np.frombuffer(kind.as_py(), dtype=np.float32).reshape(-1, N_FEATURES) for kind in kinds)
+                if not len(good) or not len(bad):
+                    continue
+                at = np.arange(max(len(good), len(bad)))
+                for shift in range(PARTNERS):
+                    gap = (good[at % len(good)] - bad[(at + shift) % len(bad)]).astype(np.float64)
+                    lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
+                    pairs += len(gap)
+                    slope += gap.T @ lost
+                    curve += (gap * (lost * (1 - lost))[:, None]).T @ gap
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([[pairs], slope, curve.ravel()]).tobytes()], pa.binary())], ["sums"])
 
-    Without texts of both kinds nothing can be told apart, and every text passes."""
-    if not len(good) or not len(bad):
-        return Ranker(np.zeros(N_FEATURES), -0.001, 1.0)
-    chosen = np.random.default_rng(7)
-    better, worse = good[chosen.integers(0, len(good), pairs)], bad[chosen.integers(0, len(bad), pairs)]
-    gap = (better - worse).astype(np.float64)
-    weights = np.zeros(gap.shape[1])
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ lost / len(gap) - penalty * weights
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap / len(gap) + penalty * np.eye(len(weights))
+        sums = np.sum([np.frombuffer(row.sums) for row in blocks.mapInArrow(add, "sums binary").collect()], axis=0)
+        slope = sums[1 : N_FEATURES + 1] / sums[0] - penalty * weights
+        curve = sums[N_FEATURES + 1 :].reshape(N_FEATURES, N_FEATURES) / sums[0] + penalty * np.eye(N_FEATURES)
         step = np.linalg.solve(curve, slope)
-        weights += step * min(1.0, 10 / max(1e-12, np.abs(step).max()))
+        weights = weights + step * min(1.0, 10 / max(1e-12, np.abs(step).max()))
         if np.abs(step).max() < 1e-6:
             break
-    strengths = np.concatenate([good, bad]).astype(np.float64) @ weights
-    ordered = np.sort(strengths)
-    cut = len(bad)  # the quantile below which as many texts lie as are labelled bad
-    threshold = float((ordered[cut - 1] + ordered[min(cut, len(ordered) - 1)]) / 2)
-    return Ranker(weights, threshold, max(1e-9, float(np.std(strengths)) / 4))
+    return weights
 
 
-@arrow_udf(T.ArrayType(T.FloatType()))
-def feature_column(texts: pa.Array) -> pa.Array:
-    """The features of each text."""
-    values = text_features(texts)
-    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_FEATURES, dtype=np.int32), pa.array(values.ravel(), pa.float32()))
+def nth_smallest(values: DataFrame, number: int, bins: int = 1000) -> float:
+    """The value of rank ``number``, from 1, in the column ``value``: counts by bin narrow its range down until one value is left."""
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        place = F.least(F.floor((F.col("value") - low) / (high - low) * bins), F.lit(bins - 1))
+        counts = values.where(F.col("value").between(low, high)).groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        for row in counts.orderBy("bin").collect():
+            if number <= row.n:
+                break
+            number -= row.n
+        low, high = row.low, row.high
+    return low
+
 
+def train_ranker(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Ranker:
+    """Learn from all labelled texts; ``labels`` has one row per id with 1 for good and 0 for bad.
 
-def train_ranker(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", limit: int = TRAINING_TEXTS) -> Ranker:
-    """Learn from the labelled texts; ``labels`` has one row per id with 1 for good and 0 for bad."""
+    Without texts of both kinds nothing can be told apart, and every text passes."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "label").limit(limit)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    table = rows.select("label", feature_column("text").alias("features")).toArrow()
-    features = np.array(table["features"].to_pylist(), dtype=np.float32).reshape(-1, N_FEATURES)
-    label = np.array(table["label"].to_pylist())
-    return fit_pairs(features[label == 1], features[label == 0])
+    # Features are far smaller than texts, so they are what the join moves.
+    texts = store(docs.select(F.col(id_col).alias("id"), feature_column(text_col).alias("features")).join(known, "id"), "labelled_texts")
+    good, bad = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not good or not bad:
+        discard(texts)
+        return Ranker(np.zeros(N_FEATURES), -0.001, 1.0)
+    blocks = store(pair_blocks(texts, good, bad), "text_blocks")
+    weights = fit_pairs(blocks)
+
+    @arrow_udf("double")
+    def strength(features: pa.Array) -> pa.Array:
+        return pa.array(features.flatten().to_numpy().reshape(-1, N_FEATURES) @ weights)
+
+    strengths = store(texts.select(strength("features").alias("value")), "strengths")
+    # As many texts lie below the threshold as are labelled bad.
+    below = nth_smallest(strengths, bad)
+    spread, up_to, above = strengths.agg(F.stddev_pop("value"), F.count_if(F.col("value") <= below), F.min(F.when(F.col("value") > below, F.col("value")))).first()
+    threshold = (below + above) / 2 if up_to == bad else below
+    discard(texts, blocks, strengths)
+    return Ranker(weights, threshold, max(1e-9, spread / 4))
 
 
 def score_column(ranker: Ranker, text: str) -> Column:

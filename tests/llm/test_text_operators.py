@@ -128,6 +128,22 @@ def test_quality_learns_from_pairs(spark):
     assert kept - {900, 901} == {k for k, *_ in good}
 
 
+@pytest.mark.parametrize("good, bad", [(1200, 30), (40, 700)])
+def test_every_labelled_text_is_paired(spark, good, bad):
+    """Made-up features that name their text: blocks hold every text, and texts of both kinds each."""
+    rows = [(i, int(i < good), [float(i)] * quality.N_FEATURES) for i in range(good + bad)]
+    texts = spark.createDataFrame(rows, "id long, label int, features array<float>")
+    blocks = [[np.frombuffer(kind, dtype=np.float32)[:: quality.N_FEATURES].astype(int).tolist() for kind in row] for row in quality.pair_blocks(texts, good, bad, size=100).collect()]
+    assert len(blocks) > 5 and all(a and b for a, b in blocks)
+    assert {i for pair in blocks for kind in pair for i in kind} == set(range(good + bad))
+
+
+def test_nth_smallest(spark):
+    values = [1.5, -2.0, 1.5, 1.5, 7.25, 1e9, 0.0, -2.0, 1.5000001]
+    table = spark.createDataFrame([(v,) for v in values], "value double")
+    assert [quality.nth_smallest(table, n + 1, bins=3) for n in range(len(values))] == sorted(values)
+
+
 def test_without_bad_texts_all_pass(spark, docs, nothing):
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
