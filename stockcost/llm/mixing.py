@@ -26,8 +26,6 @@ from stockcost.session import discard, store
 
 TOPICS = 8
 TOPIC_BUCKETS = 512
-# Topics are fitted to at most this many documents, taken in the order of a hash of their id.
-TOPIC_SAMPLE = 4000
 MISSING = "(missing)"
 OTHER = "(other)"
 
@@ -44,29 +42,58 @@ def word_profile(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(counts), np.concatenate(profiles)
 
 
-def fit_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Topic centres by k-means on the word profiles of a bounded sample of documents."""
-    chosen = docs.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id")).limit(sample)
+def _points(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.float16).reshape(-1, TOPIC_BUCKETS).astype(np.float32)
+
+
+def _far_profile(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A profile drawn with a chance in proportion to its distance from the nearest centre; none if there are no profiles."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                nearest = np.max(_points(batch.column("profile")) @ centres.T, axis=1, initial=0)
+                # The shortest of waiting times with these rates falls to each in proportion to its rate.
+                wait = -np.log(batch.column("luck").to_numpy()) / np.maximum(1e-9, 1 - nearest)
+                first = int(wait.argmin())
+                yield pa.RecordBatch.from_arrays([pa.array(wait[first : first + 1], pa.float64()), batch.column("profile").slice(first, 1)], ["wait", "profile"])
+
+    found = profiles.mapInArrow(pick, "wait double, profile binary").agg(F.min_by("profile", F.struct("wait", "profile"))).first()[0]
+    return None if found is None else _points(pa.array([found], pa.binary()))
+
+
+def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Topic centres by k-means on the word profiles of all documents that have words."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in word_profile(batch.column(1))[1]], pa.binary())], ["id", "profile"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = texts.mapInArrow(profile, f"id {docs.schema[id_col].dataType.simpleString()}, profile binary").orderBy("id").toArrow()
-    points = np.frombuffer(b"".join(rows["profile"].to_pylist()), dtype=np.float32).reshape(-1, TOPIC_BUCKETS)
-    if not len(points):
-        return np.zeros((1, TOPIC_BUCKETS), dtype=np.float32)
-    centres = [points.mean(axis=0)]
-    while len(centres) < min(topics, len(points)):  # begin with points far from the centres so far
-        centres.append(points[np.argmin(np.max(points @ np.stack(centres).T, axis=1))])
-    centres = np.stack(centres)
-    for _ in range(20):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        for k in np.unique(nearest):
-            mean = points[nearest == k].mean(axis=0)
-            centres[k] = mean / max(1e-9, np.linalg.norm(mean))
-    return centres
+            counts, found = word_profile(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in found[counts > 0].astype(np.float16)], pa.binary())], ["profile"])
+
+    # Luck depends on the profile alone, so the same documents give the same topics however they are partitioned.
+    luck = (F.pmod(F.xxhash64("profile"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    profiles = store(docs.select(text_col).mapInArrow(profile, "profile binary").withColumn("luck", luck), "profiles")
+    centres = np.zeros((0, TOPIC_BUCKETS), dtype=np.float32)
+    while len(centres) < topics and (far := _far_profile(profiles, centres)) is not None:
+        centres = np.concatenate([centres, far])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape)
+        for batch in batches:
+            points = _points(batch.column("profile"))
+            nearest = np.argmax(points @ centres.T, axis=1)
+            for k in np.unique(nearest):
+                total[k] += points[nearest == k].sum(axis=0, dtype=np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    for _ in range(rounds if len(centres) else 0):
+        total = np.sum([np.frombuffer(row.total) for row in profiles.mapInArrow(add, "total binary").collect()], axis=0).reshape(centres.shape)
+        length = np.linalg.norm(total, axis=1, keepdims=True)
+        before, centres = centres, np.where(length > 0, total / np.maximum(length, 1e-9), centres).astype(np.float32)
+        if np.abs(centres - before).max() < 1e-6:
+            break
+    discard(profiles)
+    return centres if len(centres) else np.zeros((1, TOPIC_BUCKETS), dtype=np.float32)
 
 
 def with_topics(docs: DataFrame, centres: np.ndarray, text: str) -> DataFrame:
@@ -187,7 +214,7 @@ class Mix(NamedTuple):
 
 def fit_mix(rows: DataFrame, id_col: str, keep: float = KEEP) -> tuple[Mix, DataFrame]:
     """Fit a mix to rows with an id, ``text``, ``source`` and ``lang``; also returns the rows' categories and tokens."""
-    centres = fit_topics(rows, id_col)
+    centres = fit_topics(rows)
     described = store(with_topics(rows.select(id_col, "text", "source", "lang"), centres, "text").drop("text"), "described")
     large, pooled = {}, described
     for column, share in LEAST_SHARE.items():

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -119,6 +120,16 @@ def test_mix_keeps_columns_and_most_tokens(docs, rows):
     assert mixing.draw_mix(docs, keep=1.0).count() == len(rows)
 
 
+def test_topics_come_from_all_documents(spark):
+    """Two made-up themes, one of them in 6 of 5,006 documents: its topic is found, and is the mean of all six."""
+    common = [("alpha beta gamma",)] * 5000
+    rare = [(f"delta epsilon zeta {word}",) for word in ("one", "two", "three", "four", "five", "six")]
+    centres = mixing.fit_topics(spark.createDataFrame([*common, *rare], "text string"), topics=2)
+    _, profiles = mixing.word_profile(pa.array([text for text, in rare]))
+    mean = profiles.mean(axis=0) / np.linalg.norm(profiles.mean(axis=0))
+    assert np.max(centres @ mean) > 0.9999
+
+
 def test_quality_learns_from_pairs(spark):
     good = [(i, prose(i, 60).capitalize() + ".", 1) for i in range(80)]
     bad = [(100 + i, prose(i, 60).upper().replace(" ", "!! "), 0) for i in range(40)]
