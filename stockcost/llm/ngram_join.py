@@ -17,8 +17,11 @@ Relations between sets save most comparisons:
   and read in blocks: blocks whose sizes are too far apart are skipped, and
   a bitmap of each set, which bounds the difference of two sets from below, rules
   out nearly all other pairs.
+* Sets that the last pairs connect form groups, and the same group found in many
+  lists is read once.  A group's task compares its full sets and returns only the
+  links that join components, so no table of all its pairs is ever made.
 
-Candidates are then compared by their full sets.  A text with fewer words than a
+Other candidates are compared by their full sets after a join.  A text with fewer words than a
 shingle is one shingle; a text without words, or null, is empty and links with
 nothing.  Rows without an id have no component; rows that share an id are one node.
 """
@@ -41,7 +44,7 @@ from stockcost.session import discard, store, store_last
 # A bitmap has at least half as many bits as its set has items: unrelated sets then differ in more
 # bits than sets that link may.
 LEAST_BITS = 512
-BLOCK = 1024
+BLOCK = 512
 # Stored hashes keep 40 bits, enough to compare two sets without chance matches.
 _HASH_BYTES = 5
 
@@ -193,54 +196,106 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side(full, "a"), "a").join(side(full, "b"), "b").where(_links(percent)("items_a", "items_b")).select("a", "b")
 
 
-def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int, closest: bool = False) -> DataFrame:
-    """Pairs of one list in different components that sizes and bitmaps leave possible.
+def _possible_pairs(members: pa.Table, part: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs x < y of members, sorted by size, that are in different components and that sizes and bitmaps leave possible.
 
-    With ``closest``, each set of a list is paired only with the nearest of the sets after it."""
+    They come in blocks, each sorted by x, with the least share of elements that the two do not have in common.  The caller may join components in ``part`` between blocks."""
+    n, bits = members["n"].to_numpy(), Bitmaps(members["bits"])
+    for i in range(0, len(n), BLOCK):
+        a = slice(i, i + BLOCK)
+        for j in range(i, len(n), BLOCK):
+            b = slice(j, j + BLOCK)
+            if 100 * n[a][-1] < percent * n[b][0]:
+                break  # every later block holds still larger sets
+            open_pairs = (part[a][:, None] != part[b][None, :]) & (100 * n[a][:, None] >= percent * n[b][None, :])
+            if i == j:
+                open_pairs = np.triu(open_pairs, 1)
+            x, y = np.nonzero(open_pairs)
+            x, y = x + i, y + j
+            differ = bits.differ(x, bits, y)
+            ok = _reachable(n[x] + n[y], differ, percent)
+            yield x[ok], y[ok], differ[ok] / (n[x] + n[y])[ok]
+
+
+def _by_size(members: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Members sorted by size, their ids and a copy of their components."""
+    members = members.sort_by([("n", "ascending"), ("id", "ascending")])
+    return members, members["id"].to_numpy(), members["component"].to_numpy().copy()
+
+
+def _pairs(p: np.ndarray, q: np.ndarray) -> pa.Table:
+    return pa.table({"a": pa.array(np.minimum(p, q), pa.int64()), "b": pa.array(np.maximum(p, q), pa.int64())})
+
+
+def _with_components(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    return rows.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _mixed_lists(lists: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of the lists that span several components."""
     # Leaders have been compared with their whole lists already.
-    rows = lists.where("id > leader").select("token", "id").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = _with_components(lists.where("id > leader").select("token", "id"), parts)
     mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # Lists with the same members, as a shared passage leaves them, are read once.
     mixed = mixed.where("low < high").groupBy("low", "high", "members", "who").agg(F.min("token").alias("token")).select("token")
-    rows = rows.join(mixed, "token", "left_semi").join(sets.select("id", "n", "bits"), "id")
-
-    def pair(p: np.ndarray, q: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(p, q)), pa.array(np.maximum(p, q))], ["a", "b"])
-
-    def compare(members: pa.Table) -> Iterator[pa.RecordBatch]:
-        members = members.sort_by([("n", "ascending"), ("id", "ascending")])
-        ids, n, part = (members[c].to_numpy() for c in ("id", "n", "component"))
-        bits = Bitmaps(members["bits"])
-        for i in range(0, len(ids), BLOCK):
-            a = slice(i, i + BLOCK)
-            share, partner = np.full(len(ids[a]), np.inf), np.zeros(len(ids[a]), dtype=np.int64)
-            for j in range(i, len(ids), BLOCK):
-                b = slice(j, j + BLOCK)
-                if 100 * n[a][-1] < percent * n[b][0]:
-                    break  # every later block holds still larger sets
-                open_pairs = (part[a][:, None] != part[b][None, :]) & (100 * n[a][:, None] >= percent * n[b][None, :])
-                if i == j:
-                    open_pairs = np.triu(open_pairs, 1)
-                x, y = np.nonzero(open_pairs)
-                x, y = x + i, y + j
-                differ = bits.differ(x, bits, y)
-                ok = _reachable(n[x] + n[y], differ, percent)
-                x, y, apart = x[ok], y[ok], differ[ok] / (n[x] + n[y])[ok]
-                if closest:
-                    order = np.lexsort((ids[y], apart, x))
-                    order = order[np.append(True, np.diff(x[order]) > 0)[: len(order)]]
-                    order = order[apart[order] < share[x[order] - i]]
-                    share[x[order] - i], partner[x[order] - i] = apart[order], y[order]
-                elif len(x):
-                    yield pair(ids[x], ids[y])
-            found = np.flatnonzero(share < np.inf)
-            if len(found):
-                yield pair(ids[found + i], ids[partner[found]])
-
-    def compare_all(members: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(compare(members), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-
-    return rows.groupBy("token").applyInArrow(compare_all, "a long, b long").distinct()
+    return rows.join(mixed, "token", "left_semi").join(sets.select("id", "n", "bits"), "id")
+
+
+def across_components(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Each set of a list with the nearest of the sets after it that is in another component, if a link is possible."""
+
+    def nearest(members: pa.Table) -> pa.Table:
+        members, ids, part = _by_size(members)
+        share, partner = np.full(len(ids), np.inf), np.zeros(len(ids), dtype=np.int64)
+        for x, y, apart in _possible_pairs(members, part, percent):
+            order = np.lexsort((ids[y], apart, x))
+            order = order[np.append(True, np.diff(x[order]) > 0)[: len(order)]]
+            order = order[apart[order] < share[x[order]]]
+            share[x[order]], partner[x[order]] = apart[order], y[order]
+        found = np.flatnonzero(share < np.inf)
+        return _pairs(ids[found], ids[partner[found]])
+
+    return _mixed_lists(lists, sets, parts).groupBy("token").applyInArrow(nearest, "a long, b long").distinct()
+
+
+def joining_links(lists: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` that join all components with a link between them in some list."""
+
+    def gather(members: pa.Table) -> pa.Table:
+        members, ids, part = _by_size(members)
+        group, paired = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
+        for x, y, _ in _possible_pairs(members, part, percent):
+            paired[x] = paired[y] = True
+            while (group[x] != group[y]).any():
+                np.minimum.at(group, np.maximum(group[x], group[y]), np.minimum(group[x], group[y]))
+                while (group != group[group]).any():
+                    group = group[group]
+        # Equal groups get equal names, whatever list they are from.
+        name = np.zeros(len(ids), dtype=np.uint64)
+        np.add.at(name, group, mix(ids.astype(np.uint64) + np.uint64(1)))
+        return pa.table({"group": name[group][paired].view(np.int64), "id": ids[paired]})
+
+    def connect(members: pa.Table) -> pa.Table:
+        members, ids, part = _by_size(members)
+        n, items = members["n"].to_numpy(), [unpack(packed) for packed in members["items"].to_pylist()]
+        known, codes = np.unique(np.concatenate(items), return_inverse=True)
+        codes = np.split(codes, np.cumsum([len(found) for found in items])[:-1])
+        mine, links = np.zeros(len(known), dtype=bool), []
+        for x, y, _ in _possible_pairs(members, part, percent):
+            for i, others in zip(np.unique(x).tolist(), np.split(y, np.flatnonzero(np.diff(x)) + 1)):
+                mine[codes[i]] = True
+                for j in others.tolist():
+                    if part[i] != part[j]:
+                        both = np.count_nonzero(mine[codes[j]])
+                        if 100 * both >= percent * (n[i] + n[j] - both):
+                            links.append((ids[i], ids[j]))
+                            part[part == part[j]] = part[i]
+                mine[codes[i]] = False
+        return _pairs(*np.array(links, dtype=np.int64).reshape(-1, 2).T)
+
+    groups = store(_mixed_lists(lists, sets, parts).groupBy("token").applyInArrow(gather, "group long, id long").distinct(), "groups")
+    full = sets.select("id", "n", "bits", "items").join(groups.select("id").distinct(), "id", "left_semi")
+    return _with_components(groups, parts).join(full, "id").groupBy("group").applyInArrow(connect, "a long, b long").distinct()
 
 
 def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -255,9 +310,9 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = store(verify(with_leader, sets, percent), "links")
     parts = components(links)
     # Nearest sets first: their links join most components, so few pairs are left to compare in full.
-    links = links.unionByName(store(verify(across_components(lists, sets, parts, percent, closest=True), sets, percent), "links"))
+    links = links.unionByName(store(verify(across_components(lists, sets, parts, percent), sets, percent), "links"))
     parts = components(links)
-    links = links.unionByName(verify(across_components(lists, sets, parts, percent), sets, percent))
+    links = links.unionByName(store(joining_links(lists, sets, parts, percent), "links"))
     discard(lists)
     parts = components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return sets.select("id", F.col("n").alias("n_shingles")).join(parts.withColumnRenamed("node", "id"), "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

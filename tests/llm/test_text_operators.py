@@ -259,3 +259,17 @@ def test_near_copies_are_joined_without_all_their_pairs(spark, monkeypatch):
     found = ngram_join.link_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1} | {i + 2: 2 for i in range(len(copies))}
     assert 0 < sum(compared) < len(copies) * (len(copies) - 1) // 4
+
+
+def test_links_of_a_large_group_are_few(spark):
+    """Made-up copies, each with one word changed, all link with each other; a few links join them all."""
+    base = prose(71, 300).split()
+    texts = [" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in range(5, 285, 4)]
+    sets = ngram_join.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text", 5).localCheckpoint()
+    apart = spark.createDataFrame([], "node long, component long")
+    links = [(r.a, r.b) for r in ngram_join.joining_links(ngram_join.index_lists(sets, 80), sets, apart, 80).collect()]
+    assert len(links) < 3 * len(texts)
+    reached = {1}
+    for _ in texts:
+        reached |= {end for link in links if reached & set(link) for end in link}
+    assert reached >= set(range(2, len(texts)))
