@@ -39,7 +39,9 @@ from stockcost.session import store
 RUN_BYTES = 1 << 21
 # Records that one radix partition holds on average.
 PARTITION_RECORDS = 1 << 19
-_BLOCK = 1 << 12
+# Runs that one task or file holds: a run takes some megabytes, however large the corpus is.
+RUNS_TOGETHER = 8
+_BLOCK = 1 << 6
 
 DOC_COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 RUN_COLUMNS = ["first", "numbers", "lengths", "pairs", "times", "keys", "holders"]
@@ -191,18 +193,19 @@ def _runs(docs: DataFrame, tokenizer: str, model: str, id_col: str, text_col: st
     return docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(encode, ", ".join(schema))
 
 
-def _stream(source: int, packed: bytes) -> Iterator[int]:
-    """The pairs of one sorted run, each with the run's number in its last 32 bits, opened block by block."""
-    with zstandard.ZstdDecompressor().stream_reader(packed) as reader:
-        while block := reader.read(8 * _BLOCK):
-            yield from (pair << 32 | source for pair in np.frombuffer(block, dtype="<i8").tolist())
+def _stream(source: int, keys: np.ndarray) -> Iterator[int]:
+    """The pairs of one sorted run, each with the run's number in its last 32 bits.
 
+    Only a small block at a time becomes Python numbers, since thousands of runs are read side by side."""
+    for begin in range(0, len(keys), _BLOCK):
+        yield from (pair << 32 | source for pair in keys[begin : begin + _BLOCK].tolist())
 
-def merge_runs(packed: list[bytes], holders: list[np.ndarray]) -> tuple[list[array], list[bytearray]]:
+
+def merge_runs(runs_of_keys: list[np.ndarray], holders: list[np.ndarray]) -> tuple[list[array], list[bytearray]]:
     """Merge sorted runs of pairs: for every pair of every run its count over all runs, and whether that is its first id's highest."""
-    counts, best = [array("q") for _ in packed], [bytearray() for _ in packed]
-    at = [0] * len(packed)
-    merged = heapq.merge(*(_stream(i, run) for i, run in enumerate(packed)))
+    counts, best = [array("q") for _ in runs_of_keys], [bytearray() for _ in runs_of_keys]
+    at = [0] * len(runs_of_keys)
+    merged = heapq.merge(*(_stream(i, keys) for i, keys in enumerate(runs_of_keys)))
     for _, of_first in groupby(merged, key=lambda entry: entry >> 64):
         found = []
         for _, same in groupby(of_first, key=lambda entry: entry >> 32):
@@ -234,8 +237,8 @@ def _count_pairs(aligned: DataFrame, partitions: int) -> DataFrame:
 
     def merge(records: pa.Table) -> pa.Table:
         opener = zstandard.ZstdDecompressor()
-        holders = [np.frombuffer(opener.decompress(column), dtype="<i4") for column in records["holders"].to_pylist()]
-        counts, best = merge_runs(records["keys"].to_pylist(), holders)
+        keys, holders = ([np.frombuffer(opener.decompress(run.as_py()), dtype=kind) for run in records[c]] for c, kind in (("keys", "<i8"), ("holders", "<i4")))
+        counts, best = merge_runs(keys, holders)
         return pa.table({"run": records["run"], "part": records["part"], "counts": pa.array([c.tobytes() for c in counts], pa.binary()), "best": pa.array([bytes(b) for b in best], pa.binary())})
 
     packed = aligned.select("run", "keys", "holders").mapInArrow(spill, "part int, run long, keys binary, holders binary")
@@ -249,11 +252,12 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, id_col: str = "doc
     between ids that no other partner of the first id occurs in more documents with (``n_best``), the sum of the
     links' document counts (``count_sum``) and the SHA-256 of the groups.  Null and empty texts, and texts that the
     second tokenizer does not give back unchanged, have no tokens.  Repeated rows count as documents of their own."""
-    aligned = store(_runs(docs, tokenizer, model, id_col, text_col, run_bytes), "aligned_runs")
+    aligned = store(_runs(docs, tokenizer, model, id_col, text_col, run_bytes), "aligned_runs", RUNS_TOGETHER)
     kind = docs.schema[id_col].dataType.simpleString()
-    records = aligned.agg(F.sum(F.octet_length("holders") / 4)).first()[0] or 0
-    partitions = int(records) // partition_records + 1
-    replies = _count_pairs(aligned, partitions).groupBy("run").agg(F.collect_list(F.struct("part", "counts", "best")).alias("replies"))
+    records, n_runs = aligned.agg(F.sum(F.octet_length("holders") / 4), F.count(F.lit(1))).first()
+    partitions = int(records or 0) // partition_records + 1
+    tasks = n_runs // RUNS_TOGETHER + 1
+    replies = _count_pairs(aligned, partitions).repartition(tasks, "run").groupBy("run").agg(F.collect_list(F.struct("part", "counts", "best")).alias("replies"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,7 +276,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays([*(batch.column(c)[i].values for c in ("ids", *DOC_COLUMNS)), *sums, batch.column("hashes")[i].values], ["id", *DOC_COLUMNS, "n_best", "count_sum", "groups_sha256"])
 
     schema = ", ".join([f"id {kind}", *(f"{c} long" for c in (*DOC_COLUMNS, "n_best", "count_sum")), "groups_sha256 string"])
-    return aligned.join(replies, "run", "left").mapInArrow(finish, schema).withColumnRenamed("id", id_col)
+    return aligned.repartition(tasks, "run").join(replies, "run", "left").mapInArrow(finish, schema).withColumnRenamed("id", id_col)
 
 
 def aligned_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,17 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockcost.llm import alignment, bpe
+from stockcost.session import store
 
 PIECES = [" the", " cat", "unbelievable", "  ", "\n", "é", "😀", " 12345", "<|endoftext|>", "<s>", "x" * 40, " ", "!?", " Wörter", "　", "\t", " и", "▁"]
 
@@ -74,3 +78,24 @@ def test_no_rows(spark):
     path = bpe.tokenizer_path()
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_tokens(nothing, path, os.path.join(os.path.dirname(path), "piece_bpe_32k.model")).count() == 0
+
+
+def test_many_runs_are_merged_in_little_memory():
+    runs = [np.arange(i % 7, 84, dtype="<i8") << 20 for i in range(4000)]
+    tracemalloc.start()
+    try:
+        counts, best = alignment.merge_runs(runs, [np.ones(len(run), dtype="<i4") for run in runs])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts[0][-1] == 4000 and [len(c) for c in counts] == [len(b) for b in best] == [len(run) for run in runs]
+    assert peak < 48 << 20
+
+
+def test_a_file_holds_few_runs(spark, rows):
+    docs = spark.createDataFrame(rows, "key int, text string, run string").coalesce(1)
+    path = bpe.tokenizer_path()
+    runs = alignment._runs(docs, path, os.path.join(os.path.dirname(path), "piece_bpe_32k.model"), "key", "text", 100)
+    stored = store(runs, "few_runs", alignment.RUNS_TOGETHER)
+    per_file = stored.groupBy(F.input_file_name()).count().select("count").collect()
+    assert len(per_file) > 1 and max(n for n, in per_file) <= alignment.RUNS_TOGETHER
