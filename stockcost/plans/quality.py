@@ -170,7 +170,8 @@ def _null_required(df: DataFrame, name: str) -> DataFrame:
 
 def _duplicate_key(df: DataFrame, name: str, key_cols: list[str]) -> DataFrame:
     keyed = df.select(*[F.lower(c).alias(c) if c.endswith("_id") and c in ("header_id", "line_id") else F.col(c) for c in key_cols])
-    per_key = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Nearly all keys differ, so counting them before the shuffle would only fill each reader's memory with its whole file.
+    per_key = keyed.repartition(*key_cols).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.select(
         F.lit(name).alias("table_name"),
         F.lit("duplicate_key").alias("check"),

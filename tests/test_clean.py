@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from stockcost.operators.clean import clean_headers, clean_lines, purchase_lots
+from stockcost.plans import quality
 from stockcost.schema import INVENTORY, PURCHASE_HEADER, PURCHASE_LINE, Ledger
 from stockcost.session import passing, store
 
@@ -30,3 +31,12 @@ def test_passing_tables_are_deleted(spark):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     assert not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
     assert kept.count() == 3
+
+
+def test_keys_are_counted_after_the_shuffle(spark):
+    """Counted before it, the keys of a whole file would lie in one task's memory."""
+    lines = spark.createDataFrame([("A",), ("a",), ("b",), (None,)], "line_id string")
+    counted = quality._duplicate_key(lines, "purchase_line", ["line_id"])
+    assert sorted(r._rows for r in counted.collect()) == [0, 0, 2]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.rindex("Exchange") :]
