@@ -120,16 +120,18 @@ def trace_purchase_lots(spark: SparkSession, path: str) -> DataFrame:
     """How long every purchase lot stayed in stock, by the stock counts after it, and what is left of it."""
     ledger = read_ledger(spark, path)
     index = index_lots(store_lots(purchase_lots(ledger)))
-    _, layers = fifo_layers(index, count_requests_of(ledger.inventory))
+    counts = count_requests_of(ledger.inventory).select(*KEY, "count_date", "base_quantity")
+    _, layers = fifo_layers(index, counts)
     stays = layers.groupBy("line_id").agg(F.max(F.struct("count_date", "taken")).alias("stay"))
-    lots = index.lots.where("quantity > 0").select("line_id", *KEY, "business_date", "quantity").join(stays, "line_id", "left")
-    lots = lots.withColumn("since", F.coalesce("stay.count_date", "business_date"))
-    # Lots of one day share their lookup, so a hot item's window holds days, not lots.
-    after = asof(lots.select(*KEY, "since").distinct(), ledger.inventory, KEY, "since", "business_date", [F.col("business_date").alias("gone_by")], direction="forward")
+    held = index.lots.where("quantity > 0").select("line_id", *KEY, "business_date", "quantity")
+    lots = held.join(stays, "line_id", "left").withColumn("since", F.coalesce("stay.count_date", "business_date"))
+    # Lots of one day share their lookup, so a hot item's window holds days, not lots.  A lot was last seen when
+    # it came or at a count; taking all those days spares finding each lot's own one first.
+    days = held.select(*KEY, F.col("business_date").alias("since")).union(counts.select(*KEY, "count_date")).distinct()
+    after = asof(days, ledger.inventory, KEY, "since", "business_date", [F.col("business_date").alias("gone_by")], direction="forward")
     latest = ledger.inventory.groupBy(*KEY).agg(F.max("business_date").alias("latest"))
     left = F.when(F.col("latest") > F.col("business_date"), F.when(F.col("stay.count_date") == F.col("latest"), F.col("stay.taken")).otherwise(0))
     return (
-        lots.join(after, [*KEY, "since"], "left")
-        .join(latest, KEY, "left")
+        lots.join(after.join(latest, KEY, "left"), [*KEY, "since"], "left")
         .select("line_id", *KEY, "business_date", "quantity", F.col("stay.count_date").alias("last_in_stock"), "gone_by", left.cast(TAKEN).alias("remaining"))
     )

@@ -91,3 +91,9 @@ def test_quarters_from_stored_days(spark, data_dir, tmp_path):
     # The stored summaries alone answer other periods too.
     years = purchasing.answer_periods(spark.read.parquet(f"{tmp_path}/days"), "year").collect()
     assert sum(r.lots for r in years) == sum(map(len, values.values()))
+
+
+def test_lots_are_matched_with_the_counts_once(spark, data_dir):
+    """Every match of lots and counts shuffles all lots, so the days to look up come from elsewhere."""
+    plan = closing.trace_purchase_lots(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode(sequence(") == 1
