@@ -95,5 +95,5 @@ def test_quarters_from_stored_days(spark, data_dir, tmp_path):
 
 def test_lots_are_matched_with_the_counts_once(spark, data_dir):
     """Every match of lots and counts shuffles all lots, so the days to look up come from elsewhere."""
-    plan = closing.trace_purchase_lots(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = closing.trace_purchase_lots(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Generate explode(sequence(") == 1
